@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.operators.policy import (GRANT_COLUMNS, canonical_terms, fill_env, replay_grants,
-                                       resolve_principals, tag_resource)
+                                       tag_resource, with_principals)
 
 KINDS = ["TAG", "FILTER", "TABLE", "LOCATION", "TAG_MANAGEMENT"]
 _REPLAY = ["seq", "op", "principal_id", "role", "grant_kind", "resource", "permissions",
@@ -19,8 +19,7 @@ _REPLAY = ["seq", "op", "principal_id", "role", "grant_kind", "resource", "permi
 
 def resolved_changes(changes: DataFrame, principals: DataFrame) -> DataFrame:
     """Changes with the principal their role resolves to (NULL when the role is unknown)."""
-    ids = resolve_principals(changes, principals)
-    return changes.join(ids, "seq", "left")
+    return with_principals(changes, principals)
 
 
 def _target(**fields) -> F.Column:

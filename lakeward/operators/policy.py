@@ -165,16 +165,21 @@ def fill_env(text: Column, env: Column, every: bool = False) -> Column:
     return F.when(pos > 0, F.overlay(text, env, pos, F.lit(5))).otherwise(text)
 
 
-def resolve_principals(changes: DataFrame, principals: DataFrame) -> DataFrame:
-    """seq, the role each change names for its environment, and its principal id (NULL if unknown).
+def with_principals(changes: DataFrame, principals: DataFrame) -> DataFrame:
+    """Changes with ``role`` (the role each names for its environment) and ``principal_id``.
 
-    Tag-management changes name their role literally; others replace the first ``{env}``.
+    Tag-management changes name their role literally; others replace the first ``{env}``. The
+    principal is the one whose role_name equals the role exactly; NULL when there is none.
     """
     role = F.when(F.col("grant_kind") == "TAG_MANAGEMENT", F.col("role_name")).otherwise(
         fill_env(F.col("role_name"), F.col("env")))
-    named = changes.select("seq", role.alias("role"))
     p = principals.select(F.col("role_name").alias("role"), "principal_id")
-    return named.join(p, "role", "left").select("seq", "role", "principal_id")
+    return changes.withColumn("role", role).join(p, "role", "left")
+
+
+def resolve_principals(changes: DataFrame, principals: DataFrame) -> DataFrame:
+    """seq, the role each change names for its environment, and its principal id (NULL if unknown)."""
+    return with_principals(changes, principals).select("seq", "role", "principal_id")
 
 
 def canonical_terms(terms: Column) -> Column:
@@ -190,17 +195,17 @@ def tag_resource(terms: Column) -> Column:
                                     lambda t: F.concat(t["key"], F.lit("="), F.array_join(t["values"], ","))), ";")
 
 
-def _events(changes: DataFrame) -> DataFrame:
+def grant_events(changes: DataFrame) -> DataFrame:
     """One event per (change, permission): G grant, GO grant with option, R revoke, RO revoke
     of the grant option only."""
     perms = F.array_distinct(F.coalesce("permissions", F.array().cast("array<string>")))
     with_grant = F.array_distinct(F.coalesce("permissions_with_grant", F.array().cast("array<string>")))
-    grant_events = F.transform(perms, lambda p: F.struct(
+    granted = F.transform(perms, lambda p: F.struct(
         p.alias("permission"), F.when(F.array_contains(with_grant, p), F.lit("GO")).otherwise(F.lit("G")).alias("event")))
     revoke_events = F.concat(
         F.transform(perms, lambda p: F.struct(p.alias("permission"), F.lit("R").alias("event"))),
         F.transform(F.array_except(with_grant, perms), lambda p: F.struct(p.alias("permission"), F.lit("RO").alias("event"))))
-    events = F.when(F.col("op") == "GRANT", grant_events).when(F.col("op") == "REVOKE", revoke_events)
+    events = F.when(F.col("op") == "GRANT", granted).when(F.col("op") == "REVOKE", revoke_events)
     return changes.withColumn("_e", F.explode(events)).withColumn("permission", F.col("_e.permission")) \
         .withColumn("event", F.col("_e.event")).drop("_e")
 
@@ -218,7 +223,7 @@ def replay_grants(targeted: DataFrame) -> DataFrame:
     A permission is held when its latest grant or revoke is a grant; it is grantable when its
     latest grant-with-option, revoke or option revoke is a grant-with-option.
     """
-    ev = _events(targeted)
+    ev = grant_events(targeted)
     is_hold = F.col("event").isin("G", "GO", "R")
     is_opt = F.col("event").isin("GO", "R", "RO")
     state = ev.groupBy(*GRANT_KEY).agg(

@@ -276,8 +276,9 @@ def decode_nested_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode each routed 3wk line as a collection (items split at '|') and its name field as a
     map of family name to given names (entry separator ';', key separator ', ')."""
     routed = routed_lines(spark, tables_dir).where(F.col("layout") == THIRD_WEEK.name)
-    text = routed.select("file_name", "line_no", F.regexp_replace("line", "\r$", "").alias("fields"),
-                         F.split(F.regexp_replace("line", "\r$", ""), r"\|", -1)[5].alias("name"))
+    clean = F.regexp_replace("line", "\r$", "")
+    text = routed.select("file_name", "line_no", clean.alias("fields"),
+                         F.get(F.split(clean, r"\|", -1), 5).alias("name"))
     schema = {"fields": T.ArrayType(T.StringType())}
     decoded = decode_nested(text, schema, item_sep="|")
     return decode_nested(decoded, {"name": T.MapType(T.StringType(), T.StringType())}, item_sep=";", key_sep=", ")
