@@ -13,54 +13,62 @@ or an over-long string, is an invalid value; ``on_error`` decides what happens t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions.layouts import PARTITION_KEYS, Layout, TypedColumn
 
 
-def typed_value(raw: Column, col: TypedColumn) -> Column:
-    """The typed value of one raw field; NULL when blank, bad or out of range."""
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def typed_sql(raw: str, col: TypedColumn) -> str:
+    """SQL for the typed value of one raw field; NULL when blank, bad or out of range."""
     if col.hive_type == "string":
         return raw
     n = col.max_length
     if n is not None:
-        return F.when(F.length(raw) <= F.lit(n), raw)
-    return F.when(F.trim(raw) != F.lit(""), raw.try_cast(col.spark_type))
+        return f"CASE WHEN length({raw}) <= {n} THEN {raw} END"
+    return f"CASE WHEN trim({raw}) != '' THEN try_cast({raw} AS {col.spark_type.simpleString()}) END"
 
 
-def invalid_flag(raw: Column, col: TypedColumn) -> Column:
-    """True when the raw field holds a value that could not be typed."""
+def invalid_sql(raw: str, col: TypedColumn) -> str:
+    """SQL that is true when the raw field holds a value that could not be typed."""
     if col.hive_type == "string":
-        return F.lit(False)
+        return "false"
     n = col.max_length
     if n is not None:
-        return F.coalesce(F.length(raw) > F.lit(n), F.lit(False))
-    present = raw.isNotNull() & (F.trim(raw) != F.lit(""))
-    return present & raw.try_cast(col.spark_type).isNull()
+        return f"coalesce(length({raw}) > {n}, false)"
+    return (f"({raw} IS NOT NULL AND trim({raw}) != '' AND "
+            f"try_cast({raw} AS {col.spark_type.simpleString()}) IS NULL)")
+
+
+def _invalid_columns_sql(layout: Layout) -> str:
+    names = ", ".join(f"CASE WHEN {invalid_sql(_q(c.raw_name), c)} THEN '{c.name}' END" for c in layout.typed_columns)
+    return f"array_compact(array({names}))"
 
 
-def _invalid_columns(layout: Layout) -> Column:
-    names = [F.when(invalid_flag(F.col(c.raw_name), c), F.lit(c.name)) for c in layout.typed_columns]
-    return F.array_compact(F.array(*names))
+def typed_select(layout: Layout) -> list[str]:
+    """The conversion as one list of SQL expressions, handed to Spark in a single call."""
+    return ([f"CAST({typed_sql(_q(c.raw_name), c)} AS {c.spark_type.simpleString()}) AS {_q(c.name)}"
+             for c in layout.typed_columns] + [_q(k) for k in PARTITION_KEYS])
 
 
 def conform(raw: DataFrame, layout: Layout, on_error: str = "null") -> DataFrame:
     """Typed rows of ``layout`` from its raw all-string rows (partition keys carried along)."""
     if on_error not in ("null", "fail"):
         raise ValueError("on_error must be 'null' or 'fail'; use conform_with_rejects to reject rows")
-    typed = [typed_value(F.col(c.raw_name), c).cast(c.spark_type).alias(c.name) for c in layout.typed_columns]
     if on_error == "fail":
-        bad = _invalid_columns(layout)
-        guard = F.when(F.size(bad) > 0, F.raise_error(F.concat(F.lit("invalid values in "),
-                                                                 F.array_join(bad, ", "))))
-        raw = raw.where(guard.isNull())
-    return raw.select(*typed, *PARTITION_KEYS)
+        bad = _invalid_columns_sql(layout)
+        raw = raw.where(f"(CASE WHEN size({bad}) > 0 THEN raise_error(concat('invalid values in ', "
+                        f"array_join({bad}, ', '))) END) IS NULL")
+    return raw.selectExpr(*typed_select(layout))
 
 
 def conform_with_rejects(raw: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
     """Typed rows without invalid values, and the raw rows that had some, with column names."""
-    flagged = raw.withColumn("invalid_columns", _invalid_columns(layout))
+    flagged = raw.selectExpr("*", f"{_invalid_columns_sql(layout)} AS invalid_columns")
     accepted = conform(flagged.where(F.size("invalid_columns") == 0).drop("invalid_columns"), layout)
     rejected = flagged.where(F.size("invalid_columns") > 0)
     return accepted, rejected
@@ -73,7 +81,7 @@ def invalid_value_counts(raw: DataFrame, layout: Layout) -> DataFrame:
     only that one-row result is unpivoted.
     """
     cols = layout.typed_columns
-    sums = raw.agg(*[F.sum(invalid_flag(F.col(c.raw_name), c).cast("int")).alias(c.name) for c in cols])
+    sums = raw.selectExpr(*[f"sum(CAST({invalid_sql(_q(c.raw_name), c)} AS INT)) AS {_q(c.name)}" for c in cols])
     long = sums.unpivot([], [c.name for c in cols], "column", "lines")
     return (long.where(F.col("lines") > 0)
             .select(F.lit(layout.name).alias("layout"), "column", F.col("lines").cast("bigint").alias("lines")))

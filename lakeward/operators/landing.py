@@ -41,20 +41,24 @@ def parse_file_name(name: Column) -> dict[str, Column]:
 def deliveries(lines: DataFrame) -> DataFrame:
     """One row per delivery: file_name, delivery_id, landed_at, and its parsed name.
 
-    The aggregation is combined map-side, so only one row per delivery and task is shuffled.
+    All lines of a delivery share its file name and landing time, so this is a key-only
+    distinct: a hash aggregation combined map-side, shuffling one row per delivery and task.
     """
-    d = lines.groupBy("delivery_id").agg(F.max("file_name").alias("file_name"),
-                                         F.max("landed_at").alias("landed_at"))
+    d = lines.select("delivery_id", "file_name", "landed_at").distinct()
     parsed = parse_file_name(F.col("file_name"))
     return d.select("file_name", "delivery_id", "landed_at",
                     *[v.alias(k) for k, v in parsed.items()])
 
 
 def current_deliveries(dels: DataFrame) -> DataFrame:
-    """The current delivery of each file name: latest landed_at, ties to the larger id."""
+    """The current delivery of each file name: latest landed_at, ties to the larger id.
+
+    ``dels`` has one row per delivery, so this aggregation is small whatever the line count.
+    """
     order = F.struct("landed_at", "delivery_id")
-    cur = dels.groupBy("file_name").agg(F.max_by("delivery_id", order).alias("delivery_id"))
-    return dels.join(cur, ["file_name", "delivery_id"], "left_semi")
+    others = [c for c in dels.columns if c != "file_name"]
+    cur = dels.groupBy("file_name").agg(F.max_by(F.struct(*others), order).alias("_cur"))
+    return cur.select("file_name", *[F.col("_cur." + c).alias(c) for c in others]).select(*dels.columns)
 
 
 def route_landing(lines: DataFrame) -> DataFrame:
@@ -65,9 +69,11 @@ def route_landing(lines: DataFrame) -> DataFrame:
     """
     cur = current_deliveries(deliveries(lines).where("well_formed"))
     keys = cur.select("delivery_id", "layout", *PARTITION_KEYS)
+    # Copies are identical rows, so a key-only distinct removes them with a hash aggregation
+    # (no sort of the lines, which dropDuplicates would need for its string columns).
     routed = (lines.select("delivery_id", "file_name", "line_no", "line")
               .join(keys, "delivery_id")
-              .dropDuplicates(["delivery_id", "line_no"]))
+              .distinct())
     return routed.select(*ROUTED_COLUMNS)
 
 

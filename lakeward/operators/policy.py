@@ -195,17 +195,23 @@ def tag_resource(terms: Column) -> Column:
                                     lambda t: F.concat(t["key"], F.lit("="), F.array_join(t["values"], ","))), ";")
 
 
+# Grant events, as small integers so the replay aggregates with fixed-width hash buffers.
+GRANT, GRANT_WITH_OPTION, REVOKE, REVOKE_OPTION = 1, 2, 3, 4
+
+
 def grant_events(changes: DataFrame) -> DataFrame:
-    """One event per (change, permission): G grant, GO grant with option, R revoke, RO revoke
-    of the grant option only."""
+    """One event per (change, permission): grant, grant with option, revoke, or revoke of the
+    grant option only (a revoke naming a permission only in permissions_with_grant)."""
     perms = F.array_distinct(F.coalesce("permissions", F.array().cast("array<string>")))
     with_grant = F.array_distinct(F.coalesce("permissions_with_grant", F.array().cast("array<string>")))
     granted = F.transform(perms, lambda p: F.struct(
-        p.alias("permission"), F.when(F.array_contains(with_grant, p), F.lit("GO")).otherwise(F.lit("G")).alias("event")))
-    revoke_events = F.concat(
-        F.transform(perms, lambda p: F.struct(p.alias("permission"), F.lit("R").alias("event"))),
-        F.transform(F.array_except(with_grant, perms), lambda p: F.struct(p.alias("permission"), F.lit("RO").alias("event"))))
-    events = F.when(F.col("op") == "GRANT", granted).when(F.col("op") == "REVOKE", revoke_events)
+        p.alias("permission"),
+        F.when(F.array_contains(with_grant, p), F.lit(GRANT_WITH_OPTION)).otherwise(F.lit(GRANT)).alias("event")))
+    revoked = F.concat(
+        F.transform(perms, lambda p: F.struct(p.alias("permission"), F.lit(REVOKE).alias("event"))),
+        F.transform(F.array_except(with_grant, perms),
+                    lambda p: F.struct(p.alias("permission"), F.lit(REVOKE_OPTION).alias("event"))))
+    events = F.when(F.col("op") == "GRANT", granted).when(F.col("op") == "REVOKE", revoked)
     return changes.withColumn("_e", F.explode(events)).withColumn("permission", F.col("_e.permission")) \
         .withColumn("event", F.col("_e.event")).drop("_e")
 
@@ -213,28 +219,35 @@ def grant_events(changes: DataFrame) -> DataFrame:
 GRANT_KEY = ["principal_id", "grant_kind", "resource", "permission"]
 
 
+def grant_state_aggregates() -> list[Column]:
+    """The latest hold-changing and option-changing event per key, by ``seq``."""
+    hold = F.col("event").isin(GRANT, GRANT_WITH_OPTION, REVOKE)
+    opt = F.col("event").isin(GRANT_WITH_OPTION, REVOKE, REVOKE_OPTION)
+    return [F.max_by(F.when(hold, F.col("event")), F.when(hold, F.col("seq"))).alias("_hold"),
+            F.max_by(F.when(opt, F.col("event")), F.when(opt, F.col("seq"))).alias("_opt")]
+
+
+def held_from_state(state: DataFrame) -> DataFrame:
+    """Held permissions from the per-key latest events."""
+    return (state.where(F.col("_hold").isin(GRANT, GRANT_WITH_OPTION))
+            .withColumn("grantable", F.coalesce(F.col("_opt") == GRANT_WITH_OPTION, F.lit(False)))
+            .drop("_hold", "_opt"))
+
+
 def replay_grants(targeted: DataFrame) -> DataFrame:
     """Permissions held after replaying grants and revokes in ``seq`` order.
 
     ``targeted`` has one row per change and resource: seq (any orderable value), op,
-    principal_id, role, grant_kind, resource, permissions, permissions_with_grant, plus any
-    descriptive columns listed in ``target`` (a struct carried along per resource).
+    principal_id, role, grant_kind, resource, permissions, permissions_with_grant, and a
+    ``target`` struct describing the resource. Role and target depend only on the principal and
+    the resource, so they ride along as grouping keys.
 
     A permission is held when its latest grant or revoke is a grant; it is grantable when its
     latest grant-with-option, revoke or option revoke is a grant-with-option.
     """
-    ev = grant_events(targeted)
-    is_hold = F.col("event").isin("G", "GO", "R")
-    is_opt = F.col("event").isin("GO", "R", "RO")
-    state = ev.groupBy(*GRANT_KEY).agg(
-        F.max_by(F.when(is_hold, F.col("event")), F.when(is_hold, F.col("seq"))).alias("_hold"),
-        F.max_by(F.when(is_opt, F.col("event")), F.when(is_opt, F.col("seq"))).alias("_opt"),
-        F.max("role").alias("role"),
-        F.max("target").alias("target"),
-    )
-    return (state.where(F.col("_hold").isin("G", "GO"))
-            .select("principal_id", "role", "grant_kind", "resource", "permission",
-                    F.coalesce(F.col("_opt") == "GO", F.lit(False)).alias("grantable"), "target"))
+    state = grant_events(targeted).groupBy(*GRANT_KEY, "role", "target").agg(*grant_state_aggregates())
+    return held_from_state(state).select("principal_id", "role", "grant_kind", "resource", "permission",
+                                         "grantable", "target")
 
 
 GRANT_COLUMNS = ["principal_id", "role", "grant_kind", "resource", "permission", "grantable"]

@@ -150,8 +150,7 @@ def _write_wave(lines: DataFrame, dels: DataFrame, lower: int | None, upper: int
     touched = arriving.select(*PARTITION_KEYS).distinct()
     keys = (L.current_deliveries(seen).join(touched, PARTITION_KEYS, "left_semi")
             .select("delivery_id", "file_name", "layout", *PARTITION_KEYS))
-    routed = (lines.select("delivery_id", "line_no", "line").join(keys, "delivery_id")
-              .dropDuplicates(["delivery_id", "line_no"]))
+    routed = lines.select("delivery_id", "line_no", "line").join(keys, "delivery_id").distinct()
     write_partitioned(typed_rows(routed, THIRD_WEEK), out, PARTITION_KEYS)
 
 

@@ -14,8 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the enrollment tables need: the typed layouts have up to 139 columns, more than the
 # default whole-stage codegen field limit (100), and AQE sizes shuffles and joins at run time.
+# Broadcasts are decided by AQE from measured sizes only: the planner's file-size estimates can
+# pick the big side of a join (a compressed line table looks small), so the static threshold is
+# kept low and the run-time one carries the size check.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "1MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.maxFields": "400",

@@ -40,28 +40,43 @@ def strip_carriage_return(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _index_sql(parts: str, columns: list[str], null_marker: str | None) -> list[str]:
+    """SQL taking each column by position from an array of fields, the null marker as NULL."""
+    out = []
+    for i, name in enumerate(columns):
+        v = f"get({parts}, {i})"
+        if null_marker is not None:
+            v = f"CASE WHEN {v} != {_sql_string(null_marker)} THEN {v} END"
+        out.append(f"{v} AS {_quote(name)}")
+    return out
+
+
+def _split_sql(line: str, sep: str) -> str:
+    return f"split({line}, {_sql_string(re.escape(sep))}, -1) AS _parts"
+
+
 def read_delimited(spark: SparkSession, path: str, columns: list[str], partition_cols: list[str],
                    sep: str = "|", null_marker: str | None = HIVE_NULL) -> DataFrame:
     """Positional all-string scan of partitioned delimited text under ``path``.
 
     Partition folders are ``key=value``; their values stay strings (no type inference, so a
-    campus code ``01`` is never read as 1).
+    campus code ``01`` is never read as 1). The line is split once, in its own projection, and
+    every field is an index into that one array.
     """
     schema = T.StructType([T.StructField("value", T.StringType())]
                           + [T.StructField(k, T.StringType()) for k in partition_cols])
     text = spark.read.schema(schema).option("basePath", path).text(path)
-    raw = text.select(F.split(F.col("value"), re.escape(sep), -1).alias("_parts"), *partition_cols)
-    return raw.select(*_index_parts(F.col("_parts"), columns, null_marker), *partition_cols)
-
-
-def _index_parts(parts: Column, columns: list[str], null_marker: str | None) -> list[Column]:
-    out = []
-    for i, name in enumerate(columns):
-        v = F.get(parts, i)
-        if null_marker is not None:
-            v = F.when(v != F.lit(null_marker), v)
-        out.append(v.alias(name))
-    return out
+    keys = [_quote(k) for k in partition_cols]
+    raw = text.selectExpr(_split_sql("value", sep), *keys)
+    return raw.selectExpr(*_index_sql("_parts", columns, null_marker), *keys)
 
 
 def split_routed(routed: DataFrame, columns: list[str], partition_cols: list[str], sep: str = "|") -> DataFrame:
@@ -69,9 +84,9 @@ def split_routed(routed: DataFrame, columns: list[str], partition_cols: list[str
 
     The text reader ends lines at LF or CRLF, so one trailing carriage return is dropped here too.
     """
-    parts = routed.select(F.split(strip_carriage_return(F.col("line")), re.escape(sep), -1).alias("_parts"),
-                          *partition_cols)
-    return parts.select(*_index_parts(F.col("_parts"), columns, HIVE_NULL), *partition_cols)
+    keys = [_quote(k) for k in partition_cols]
+    parts = routed.selectExpr(_split_sql("regexp_replace(line, '\\r$', '')", sep), *keys)
+    return parts.selectExpr(*_index_sql("_parts", columns, HIVE_NULL), *keys)
 
 
 # Placeholders for escaped characters while splitting; neither occurs in text data.

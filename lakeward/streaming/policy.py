@@ -39,17 +39,11 @@ def policy_change_stream(spark: SparkSession, source: str, out: str, checkpoint:
     """
     changes = spark.readStream.schema(grant_change_schema()).format(fmt).load(source)
     events = P.grant_events(G.targeted_changes(changes, principals, filters, specs, env))
-    is_hold = F.col("event").isin("G", "GO", "R")
-    is_opt = F.col("event").isin("GO", "R", "RO")
-    state = events.groupBy(*P.GRANT_KEY).agg(
-        F.max_by(F.when(is_hold, F.col("event")), F.when(is_hold, F.col("seq"))).alias("_hold"),
-        F.max_by(F.when(is_opt, F.col("event")), F.when(is_opt, F.col("seq"))).alias("_opt"),
-        F.max("role").alias("role"))
+    state = events.groupBy(*P.GRANT_KEY, "role").agg(*P.grant_state_aggregates())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        held = (batch.where(F.col("_hold").isin("G", "GO"))
-                .select("principal_id", "role", "grant_kind", "resource", "permission",
-                        F.coalesce(F.col("_opt") == "GO", F.lit(False)).alias("grantable")))
+        held = P.held_from_state(batch).select("principal_id", "role", "grant_kind", "resource", "permission",
+                                               "grantable")
         held.write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
 
     (state.writeStream.outputMode("complete").foreachBatch(publish)
