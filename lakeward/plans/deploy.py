@@ -47,7 +47,9 @@ def as_live(declared: DataFrame) -> DataFrame:
     kind = F.lower(F.col("row_format_kind"))
     serde = F.when(kind == "serde", F.col("serde")).otherwise(
         F.coalesce(_lookup(DEFAULT_SERDE, in_fmt), F.lit(DEFAULT_SERDE[D.FORMAT_CLASSES["TEXTFILE"][0]])))
-    params = F.coalesce(F.col("serde_params"), F.create_map().cast("map<string,string>"))
+    # SerDe parameters exist only when a row format is declared; without one the table has none.
+    params = F.when(kind.isin("delimited", "serde"), F.col("serde_params"))
+    params = F.coalesce(params, F.create_map().cast("map<string,string>"))
     params = F.when(F.map_contains_key(params, "serialization.format"), params).otherwise(
         F.map_concat(params, F.create_map(F.lit("serialization.format"), F.lit("1"))))
     props = F.coalesce(F.col("properties"), F.create_map().cast("map<string,string>"))
@@ -76,10 +78,13 @@ def apply_plan(plan: DataFrame, declared: DataFrame, live: DataFrame,
 
 
 def invalid_databases(docs: DataFrame, env: str) -> DataFrame:
-    """Databases named by configuration documents that fail validation."""
+    """Databases named by configuration documents that fail validation, under both their
+    environment name (``name_<env>``) and their base name."""
     bad = C.validate_documents(docs).select("doc_id").distinct()
-    dbs = C.resolve_databases(docs, docs.sparkSession.createDataFrame([], "label string, env string, uri string"), env)
-    return dbs.join(bad, "doc_id", "left_semi").where(F.col("db").isNotNull()).select("db").distinct()
+    v = C.J.parse(F.col("body"))
+    named = (docs.join(bad, "doc_id", "left_semi")
+             .select(F.explode(F.array(C.database_name(v, env), C.J.string_at(v, "database", "name"))).alias("db")))
+    return named.where(F.col("db").isNotNull()).distinct()
 
 
 def deploy(docs: DataFrame, declared: DataFrame, live: DataFrame, env: str, out: str) -> tuple[DataFrame, DataFrame]:
