@@ -13,6 +13,8 @@ or an over-long string, is an invalid value; ``on_error`` decides what happens t
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +65,10 @@ def conform(raw: DataFrame, layout: Layout, on_error: str = "null") -> DataFrame
         bad = _invalid_columns_sql(layout)
         raw = raw.where(f"(CASE WHEN size({bad}) > 0 THEN raise_error(concat('invalid values in ', "
                         f"array_join({bad}, ', '))) END) IS NULL")
-    return raw.selectExpr(*typed_select(layout))
+    # The row-count metric also keeps later filters on typed columns above the conversion:
+    # pushed below it, each reference to a typed column would re-split the raw line.
+    metric = f"conformed_{layout.name}_{uuid.uuid4().hex[:8]}"
+    return raw.selectExpr(*typed_select(layout)).observe(metric, F.count(F.lit(1)).alias("rows"))
 
 
 def conform_with_rejects(raw: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
