@@ -151,3 +151,20 @@ def landing_volume(lines: DataFrame) -> DataFrame:
             .groupBy(month_of(F.col("landed_at")).alias("month"), "layout", "campus_registered_code")
             .agg(F.count("delivery_id").cast("bigint").alias("deliveries"),
                  F.sum("lines").cast("bigint").alias("lines")))
+
+
+def partition_freshness(lines: DataFrame) -> DataFrame:
+    """Per layout partition: current files and lines, all deliveries, and first and last landing.
+
+    Operators use it to see which partitions are complete, re-delivered or stale.
+    """
+    dels = deliveries(lines).where("well_formed")
+    part = ["layout"] + PARTITION_KEYS
+    per_delivery = lines.groupBy("delivery_id").agg(F.count_distinct("line_no").alias("_lines"))
+    current = current_deliveries(dels).join(per_delivery, "delivery_id")
+    landed = dels.groupBy(*part).agg(
+        F.count("delivery_id").cast("bigint").alias("deliveries"),
+        F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at"))
+    files = current.groupBy(*part).agg(F.count("file_name").cast("bigint").alias("files"),
+                                       F.sum("_lines").cast("bigint").alias("lines"))
+    return landed.join(files, part).select(*part, "files", "lines", "deliveries", "first_landed_at", "last_landed_at")

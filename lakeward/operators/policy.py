@@ -251,3 +251,17 @@ def replay_grants(targeted: DataFrame) -> DataFrame:
 
 
 GRANT_COLUMNS = ["principal_id", "role", "grant_kind", "resource", "permission", "grantable"]
+
+
+def tag_coverage(specs: DataFrame, effective: DataFrame, tag_key: str = "sensitivity") -> DataFrame:
+    """Per database: external tables, their data columns, and how many carry ``tag_key``
+    (directly or through their table), as a count and a share."""
+    cols = declared_columns(specs).where(F.col("table_type") == "EXTERNAL_TABLE")
+    tagged = (effective.where((F.col("tag_key") == tag_key) & F.col("column_name").isNotNull())
+              .select("db", "table_name", "column_name").distinct().withColumn("_tagged", F.lit(1)))
+    joined = cols.join(tagged, ["db", "table_name", "column_name"], "left")
+    return (joined.groupBy("db").agg(
+        F.count_distinct("table_name").cast("bigint").alias("tables"),
+        F.count(F.lit(1)).cast("bigint").alias("columns"),
+        F.coalesce(F.sum("_tagged"), F.lit(0)).cast("bigint").alias("tagged_columns"))
+        .withColumn("tagged_share", F.col("tagged_columns") / F.col("columns")))

@@ -77,6 +77,11 @@ def untagged_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.untagged_columns(specs, P.effective_tags(specs, assignment_state(spark, tables_dir)))
 
 
+def tag_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    specs = _t(spark, tables_dir, "table_specs")
+    return P.tag_coverage(specs, P.effective_tags(specs, assignment_state(spark, tables_dir)))
+
+
 def define_cell_filters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filter_state(spark, tables_dir)
 

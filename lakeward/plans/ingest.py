@@ -67,6 +67,10 @@ def landing_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.landing_volume(landed(spark, tables_dir))
 
 
+def partition_freshness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.partition_freshness(landed(spark, tables_dir))
+
+
 # --- conversion ----------------------------------------------------------------------------
 
 def convert_layout(spark: SparkSession, tables_dir: str, layout: Layout, processing: str | None = None) -> DataFrame:
