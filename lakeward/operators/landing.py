@@ -9,6 +9,8 @@ hold a large share of all lines).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +46,11 @@ def deliveries(lines: DataFrame) -> DataFrame:
     All lines of a delivery share its file name and landing time, so this is a key-only
     distinct: a hash aggregation combined map-side, shuffling one row per delivery and task.
     """
-    d = lines.select("delivery_id", "file_name", "landed_at").distinct()
+    # The delivery count metric keeps filters on the parsed name above the distinct, so the
+    # name pattern runs once per delivery instead of once per line.
+    metric = f"deliveries_{uuid.uuid4().hex[:8]}"
+    d = (lines.select("delivery_id", "file_name", "landed_at").distinct()
+         .observe(metric, F.count(F.lit(1)).alias("deliveries")))
     parsed = parse_file_name(F.col("file_name"))
     return d.select("file_name", "delivery_id", "landed_at",
                     *[v.alias(k) for k, v in parsed.items()])
