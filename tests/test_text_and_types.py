@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from lakeward.functions.layouts import END_OF_TERM, PARTITION_KEYS, THIRD_WEEK
 from lakeward.operators.conform import conform, conform_with_rejects, invalid_value_counts
 from lakeward.sources.control import read_control_file
-from lakeward.sources.delimited import decode_nested, read_delimited, read_dialect, split_routed
+from lakeward.sources.delimited import decode_nested, number_file_lines, read_delimited, read_dialect, split_routed
 from lakeward.sources.typed import read_projected, read_typed, same_rows, stored_as, write_partitioned
 from lakeward.session import run_dir
 
@@ -147,3 +147,18 @@ def test_control_file_fields(spark):
     df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
     got = {r.line_no: (r.kind, r.fields) for r in read_control_file(df).collect()}
     assert got == {4: ("create_lf_tag", ["k1 ", '["a", "b|c"]']), 5: ("create_lf_tag", ["k2", None])}
+
+
+def test_files_numbered_across_splits_feed_the_dialect_reader(spark, tmp_path):
+    # Made-up access control files, small enough that a tiny split size cuts each into pieces.
+    for name, n in [("data_cell_access_1.csv", 25), ("data_cell_access_2.csv", 4)]:
+        body = "ROLE|FILTER\n" + "".join(f"role-{i}|f\\|{i}\n" for i in range(2, n + 1))
+        (tmp_path / name).write_text(body)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        numbered = number_file_lines(spark, str(tmp_path), line_sep="\n")
+        rows = read_dialect(numbered, 2).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 24 + 3
+    assert all(r.f1 == f"role-{r.line_no}" and r.f2 == f"f|{r.line_no}" for r in rows)
