@@ -1,13 +1,12 @@
 """Session helpers: where jobs keep their working files, and recommended settings.
 
 Jobs that write zones, tables or streaming checkpoints put them under the shared folder the
-cluster names in ``spark.checkpoint.dir``. Each run takes a fresh sub-folder, so reruns never
+cluster names in ``spark.checkpoint.dir``, or in the warehouse where none is named. Each run takes a fresh sub-folder, so reruns never
 collide and nothing a caller owns is touched.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,23 +32,13 @@ RECOMMENDED_CONF = {
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for working files, from ``spark.checkpoint.dir``.
+    """The shared folder for working files: ``spark.checkpoint.dir``, or a folder in the warehouse.
 
-    A local session without the setting (a test or a laptop run) gets a fresh temporary folder,
-    which is then also registered as its checkpoint folder. A cluster session without the setting
-    is refused, since a machine-local folder would not be seen by the executors.
+    Both are seen by the driver and every executor, so the rule is the same on a laptop and on a
+    cluster.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="lakeward-")
-        spark.sparkContext.setCheckpointDir(root)
-        return root
-    raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job's files")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work").rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
@@ -69,6 +58,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared work folder and read it back.
+
+    Like ``cut_lineage``, but compressed and columnar, for rows that carry text or are read by
+    column. An executor lost later costs no recomputation.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
