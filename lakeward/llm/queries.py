@@ -12,15 +12,51 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm import decontaminate, exact_dedup, language, packing, simhash, token_store
+from lakeward.llm import (decontaminate, exact_dedup, language, licenses, packing, simhash, site_tree, token_store,
+                          toxicity, url_rules)
 from lakeward.llm.sampling import held_out
 from lakeward.session import read_table, run_dir
 
 
+TOXIC_FROM = 0.3
+#: Hosts and paths that are judged by hand.
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
+             ("com/fr/", "allow"), ("com/de/", "block")]
+
+
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, with a lexicon learned from three quarters of those with a label."""
+    docs = read_table(spark, tables_dir, "documents")
+    lexicon = toxicity.fit(docs.where(~held_out()), read_table(spark, tables_dir, "labels"))
+    return toxicity.score(docs, lexicon).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "matches")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices of every document: how many base phrases, where, and all labels found."""
+    labels = lambda column: F.array_join(F.array_sort(F.array_distinct(column)), ",")
+    own, found = F.col("base.label"), F.col("detections.label")
+    return licenses.scan(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.first").cast("long").alias("first_word"), F.array_max("base.first").cast("long").alias("last_word"),
+        labels(own).alias("base_labels"), labels(F.concat(own, found)).alias("labels"),
+        F.coalesce(F.array_max("detections.score"), F.when(F.size("base") > 0, 0.5), F.lit(0.0)).alias("score"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by hand-made rules and by what is mined from their verdicts."""
+    return url_rules.judge(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return site_tree.extract(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of those whose language is known."""
     docs = read_table(spark, tables_dir, "documents")

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeward.llm.tokens import PieceEncoder
+from lakeward.llm.tokens import encoder
 
 SHARD_TOKENS = 500_000  # a shard is closed once it holds as many; its last document is kept whole
 ROUNDS = 6
@@ -110,7 +110,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     end = end_id.to_bytes(4, "little")
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, worker, shard = PieceEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encode, worker, shard = encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         texts: list[bytes] = []
         held = 0

@@ -2,37 +2,83 @@
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
+from functools import lru_cache
 
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
+
+# Spark runs one task per core; threads of the library's own would only wait for each other.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 LONGEST_PIECE = 100
 # Characters that Python counts as white space but the tokenizers' patterns do not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
+#: A word of Latin letters, perhaps with one mark after it: any pre-tokeniser splits it in the same way.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+PROBES = ("word", "Word", "WÖRTER", "élève", "a")
+
+
+class ByteLetters(dict):
+    """Letters as byte-level vocabularies write them, for ``str.translate``."""
+
+    def __missing__(self, code: int) -> str:
+        letters = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))
+        return self.setdefault(code, "".join(x for x, _ in letters))
 
 
 class PieceEncoder:
     """Token ids of texts, encoding each distinct word once.
 
-    Both kinds of BPE vocabulary split a text into words before they merge, and no split ever spans
+    Byte-level BPE vocabularies split a text into words before they merge, and no split ever spans
     from a visible character to the space after it. So a text may be cut before such a space and
     its pieces encoded on their own, and each distinct piece only once. Texts that hold other
     spacing (runs of spaces, a line end before a space) or very long pieces are encoded whole.
 
+    Plain words go straight to the library's BPE model. Whether that needs a mark for the space before
+    them or lower case is found by trial; where neither fits, they take the usual way.
+
     ``remember`` bounds the number of pieces kept in memory; beyond it the memory starts afresh.
     """
 
     def __init__(self, path: str, remember: int = 800_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.model = self.tokenizer.model
         self.remember = remember
         self.known: dict[str, bytes | None] = {}
+        self.letters = ByteLetters()
+        self.marks = dict(zip(".,", self._whole([".", ","])))
+        self.plain = False
+        for self.before, self.fold in ((self.letters[32], str), ("", str.lower)):
+            if [self._word(p) for p in PROBES] == self._whole([" " + p for p in PROBES]):
+                self.plain = True
+                break
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _word(self, word: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(self.before + self.fold(word).translate(self.letters))]).tobytes()
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Add the ids of each piece with a space before it, or None if it can't stand alone."""
+        rest = []
+        for piece in pieces:
+            if self.plain and len(piece) <= LONGEST_PIECE and (plain := PLAIN_WORD.fullmatch(piece)):
+                word, mark = plain.groups()
+                ids = self.known.get(word) or self._word(word)
+                self.known[piece] = ids + self.marks[mark] if mark else ids
+            elif not piece or piece[-1].isspace() or len(piece) > LONGEST_PIECE or SEPARATORS.search(piece):
+                self.known[piece[:LONGEST_PIECE + 1]] = None
+            else:
+                rest.append(piece)
+        if rest:
+            self.known.update(zip(rest, self._whole([" " + p for p in rest])))
+
     def __call__(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         first, *rest = text.split(" ")
@@ -41,16 +87,16 @@ class PieceEncoder:
             if len(self.known) > self.remember:
                 self.known.clear()
                 new = set(rest)
-            safe = []
-            for piece in new:
-                if not piece or piece[-1].isspace() or len(piece) > LONGEST_PIECE or SEPARATORS.search(piece):
-                    self.known[piece[:LONGEST_PIECE + 1]] = None
-                else:
-                    safe.append(piece)
-            self.known.update(zip(safe, self._whole([" " + p for p in safe])))
+            self._learn(new)
         if first and not first[-1].isspace() and not SEPARATORS.search(first):
             try:
                 return b"".join([*self._whole([first]), *map(self.known.__getitem__, rest)])
             except (KeyError, TypeError):  # a piece that must not be encoded on its own
                 pass
         return self._whole([text])[0]
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> PieceEncoder:
+    """The encoder for a tokenizer file, kept by a worker from task to task."""
+    return PieceEncoder(path)
