@@ -51,7 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     end = end_id.to_bytes(4, "little")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, worker, ranks = encoder(tokenizer_path), TaskContext.get().partitionId(), Counter()
+        encode, worker, ranks = encoder(tokenizer_path).encode, TaskContext.get().partitionId(), Counter()
         schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                             ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("worker", pa.int32()),
                             ("rank", pa.int64())])

@@ -42,14 +42,14 @@ def repair(ids: np.ndarray, last: np.ndarray, rounds: int = ROUNDS,
     first = int(ids.max(initial=0)) + 1
     rules: list[np.ndarray] = []
     free = first
+    newest = 0  # pairs of older symbols were counted in the round before
     for _ in range(rounds):
-        keys = (ids[:-1].astype(np.uint64) << np.uint64(32)) | ids[1:]
-        keys[last[:-1] | last[1:]] = np.uint64(0xFFFFFFFFFFFFFFFF)
+        place = np.flatnonzero(~(last[:-1] | last[1:]) & ((ids[:-1] >= newest) | (ids[1:] >= newest)))
+        keys = (ids[place].astype(np.uint64) << np.uint64(32)) | ids[place + 1]
         ordered = np.sort(keys)
         starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(ordered) else []
         counts = np.diff(np.append(starts, len(ordered)))
         pairs = ordered[starts][counts >= least] if len(ordered) else ordered
-        pairs = pairs[pairs != np.uint64(0xFFFFFFFFFFFFFFFF)]
         if not len(pairs):
             break
         # A small hash table rules most places out before the exact search.
@@ -59,7 +59,7 @@ def repair(ids: np.ndarray, last: np.ndarray, rounds: int = ROUNDS,
         at = np.flatnonzero(maybe[mix(keys)])
         rule = np.searchsorted(pairs, keys[at]).clip(max=len(pairs) - 1)
         exact = pairs[rule] == keys[at]
-        at, rule = at[exact], rule[exact]
+        at, rule = place[at[exact]], rule[exact]
         # Of places that follow each other directly, every second one is taken.
         run = np.flatnonzero(np.concatenate(([True], np.diff(at) != 1)))
         taken = (np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 0
@@ -71,7 +71,7 @@ def repair(ids: np.ndarray, last: np.ndarray, rounds: int = ROUNDS,
         keep[at + 1] = False
         ids, last = ids[keep], last[keep]
         rules.append(np.stack((pairs[used] >> np.uint64(32), pairs[used] & np.uint64(0xFFFFFFFF)), 1))
-        free += len(used)
+        newest, free = free, free + len(used)
     table = np.concatenate(rules) if rules else np.zeros((0, 2))
     return ids, last, table.astype("<u4"), first
 
@@ -85,8 +85,8 @@ def expansions(rules: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(parts) if parts else np.zeros(0, "<u4")), starts
 
 
-def expand(symbols: np.ndarray, first: int, joined: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The ids that ``symbols`` stand for."""
+def expand(symbols: np.ndarray, first: int, joined: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids that ``symbols`` stand for, and how many each does."""
     new = symbols >= first
     rule = np.where(new, symbols, first).astype(np.int64) - first
     lengths = np.ones(len(symbols), np.int64)
@@ -97,7 +97,7 @@ def expand(symbols: np.ndarray, first: int, joined: np.ndarray, starts: np.ndarr
     own = lengths[new]
     steps = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
     out[np.repeat(begins[new], own) + steps] = joined[np.repeat(starts[rule[new]], own) + steps]
-    return out
+    return out, lengths
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0,
@@ -110,7 +110,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     end = end_id.to_bytes(4, "little")
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, worker, shard = encoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encode, worker, shard = encoder(tokenizer_path).encode, TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         texts: list[bytes] = []
         held = 0
@@ -155,12 +155,11 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             for row in batch.to_pylist():
                 first = row["first_symbol"]
                 joined, starts = expansions(np.frombuffer(row["rules"], "<u4").reshape(-1, 2), first)
-                symbols, begin = np.frombuffer(row["symbols"], "<u4"), 0
-                found, n = [], row["start"]
-                for doc_id, end in zip(row["doc_ids"], np.frombuffer(row["ends"], "<u4").tolist()):
-                    ids = expand(symbols[begin:end], first, joined, starts)
-                    found.append((doc_id, n, len(ids), ids.tobytes()))
-                    begin, n = end, n + len(ids)
+                symbols, n = np.frombuffer(row["symbols"], "<u4"), row["start"]
+                ids, lengths = expand(symbols, first, joined, starts)
+                ends = np.cumsum(lengths)[np.frombuffer(row["ends"], "<u4") - 1].tolist()
+                found = [(doc_id, n + begin, end - begin, ids[begin:end].tobytes())
+                         for doc_id, begin, end in zip(row["doc_ids"], [0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                     names=["doc_id", "start", "n_tokens", "ids"])

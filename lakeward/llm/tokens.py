@@ -16,8 +16,10 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 LONGEST_PIECE = 100
 # Characters that Python counts as white space but the tokenizers' patterns do not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
-#: A word of Latin letters, perhaps with one mark after it: any pre-tokeniser splits it in the same way.
-PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: A word of Latin letters, perhaps with marks after it, and perhaps another such on the next line: any
+#: pre-tokeniser splits it in the same way. An apostrophe is no such mark, since it may begin a suffix.
+LETTERS, MARKS = "([A-Za-zÀ-ÖØ-öø-ÿ]+)", "([!-&(-/:-@\\[-`{-~]*)"
+PLAIN_WORD = re.compile(f"{LETTERS}{MARKS}(?:\n{LETTERS}{MARKS})?")
 PROBES = ("word", "Word", "WÖRTER", "élève", "a")
 
 
@@ -29,7 +31,7 @@ class ByteLetters(dict):
         return self.setdefault(code, "".join(x for x, _ in letters))
 
 
-class PieceEncoder:
+class PieceEncoder(dict):
     """Token ids of texts, encoding each distinct word once.
 
     Byte-level BPE vocabularies split a text into words before they merge, and no split ever spans
@@ -40,17 +42,19 @@ class PieceEncoder:
     Plain words go straight to the library's BPE model. Whether that needs a mark for the space before
     them or lower case is found by trial; where neither fits, they take the usual way.
 
-    ``remember`` bounds the number of pieces kept in memory; beyond it the memory starts afresh.
+    The encoder is a dictionary from each piece to its ids with a space before it, or to None where it
+    can't stand alone; it learns a piece when first asked. ``remember`` bounds the number of pieces kept;
+    beyond it the memory starts afresh.
     """
 
-    def __init__(self, path: str, remember: int = 800_000):
+    def __init__(self, path: str, remember: int = 1_000_000):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.model = self.tokenizer.model
         self.remember = remember
-        self.known: dict[str, bytes | None] = {}
         self.letters = ByteLetters()
-        self.marks = dict(zip(".,", self._whole([".", ","])))
+        self.marks = lru_cache(10_000)(lambda marks: self._whole([marks])[0])
         self.plain = False
         for self.before, self.fold in ((self.letters[32], str), ("", str.lower)):
             if [self._word(p) for p in PROBES] == self._whole([" " + p for p in PROBES]):
@@ -61,37 +65,35 @@ class PieceEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def _word(self, word: str) -> bytes:
-        return array("I", [t.id for t in self.model.tokenize(self.before + self.fold(word).translate(self.letters))]).tobytes()
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Add the ids of each piece with a space before it, or None if it can't stand alone."""
-        rest = []
-        for piece in pieces:
-            if self.plain and len(piece) <= LONGEST_PIECE and (plain := PLAIN_WORD.fullmatch(piece)):
-                word, mark = plain.groups()
-                ids = self.known.get(word) or self._word(word)
-                self.known[piece] = ids + self.marks[mark] if mark else ids
-            elif not piece or piece[-1].isspace() or len(piece) > LONGEST_PIECE or SEPARATORS.search(piece):
-                self.known[piece[:LONGEST_PIECE + 1]] = None
-            else:
-                rest.append(piece)
-        if rest:
-            self.known.update(zip(rest, self._whole([" " + p for p in rest])))
-
-    def __call__(self, text: str) -> bytes:
+    def _word(self, word: str, before: str | None = None) -> bytes:
+        """The ids of a plain word after a space, or after what ``before`` stands for."""
+        word = (self.before if before is None else before) + self.fold(word).translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
+
+    def __missing__(self, piece: str) -> bytes | None:
+        if len(piece) > LONGEST_PIECE:
+            return None
+        if self.plain and (plain := PLAIN_WORD.fullmatch(piece)):
+            word, mark, below, last = plain.groups()
+            ids = self[word] + self.marks(mark) if mark or below else self._word(word)
+            if below:
+                ids += self.marks("\n") + self._word(below, "") + self.marks(last)
+        elif not piece or piece[-1].isspace() or SEPARATORS.search(piece):
+            ids = None
+        else:
+            ids = self._whole([" " + piece])[0]
+        self[piece] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+        if len(self) > self.remember:
+            self.clear()
         first, *rest = text.split(" ")
-        new = set(rest).difference(self.known)
-        if new:
-            if len(self.known) > self.remember:
-                self.known.clear()
-                new = set(rest)
-            self._learn(new)
         if first and not first[-1].isspace() and not SEPARATORS.search(first):
             try:
-                return b"".join([*self._whole([first]), *map(self.known.__getitem__, rest)])
-            except (KeyError, TypeError):  # a piece that must not be encoded on its own
+                return b"".join([*self._whole([first]), *map(self.__getitem__, rest)])
+            except TypeError:  # a piece that must not be encoded on its own
                 pass
         return self._whole([text])[0]
 
