@@ -43,16 +43,14 @@ def grams(text: str) -> np.ndarray:
 def codewords(n: int, seed: int = 7) -> np.ndarray:
     """A row of +1 and -1 for each of ``n`` languages; every column splits them differently.
 
-    Up to five languages get every split there is, more get random ones, ten for each doubling.
+    Up to five languages get every split there is, more get random halves, ten for each doubling.
     """
     if n <= 5:
         splits = [[1] + [1 if s >> i & 1 else -1 for i in range(n - 1)] for s in range((1 << (n - 1)) - 1)]
     else:
         pick, splits = random.Random(seed), []
         while len(splits) < 10 * n.bit_length():
-            split = [pick.choice((1, -1)) for _ in range(n)]
-            if abs(sum(split)) < n - 1:
-                splits.append(split)
+            splits.append(pick.sample([1 if i % 2 else -1 for i in range(n)], n))
     return np.array(splits, float).reshape(-1, n).T
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeward.llm.tokens import encoder
+from lakeward.session import stored
 
 SHARD_TOKENS = 500_000  # a shard is closed once it holds as many; its last document is kept whole
 ROUNDS = 6
@@ -172,6 +173,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     places = (shards.select("worker", "shard", "n_tokens")
               .withColumn("within", earlier(Window.partitionBy("worker").orderBy("shard")))
               .join(workers, "worker").select("worker", "shard", F.expr("worker_start + within").alias("start")))
+    places = stored(places, "shard-places")  # the join then knows their size, and the shards can stay in place
     return (shards.join(places, ["worker", "shard"])
             .select("start", "doc_ids", "ends", "first_symbol", "rules", "symbols")
             .mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary"))
