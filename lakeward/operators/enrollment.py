@@ -34,8 +34,10 @@ def enrollment_by_partition(typed: DataFrame) -> DataFrame:
 
 def third_week_vs_end_of_term(third_week: DataFrame, end_of_term: DataFrame) -> DataFrame:
     """Per term and campus: students at third week and at end of term, who stayed, left, or were added."""
-    a = _students(third_week).select(*TERM_CAMPUS, STUDENT, F.lit(1).alias("w3"), F.lit(0).alias("eot"))
-    b = _students(end_of_term).select(*TERM_CAMPUS, STUDENT, F.lit(0).alias("w3"), F.lit(1).alias("eot"))
+    # Records without a student id count no student, but their term and campus are still listed.
+    known = F.col(STUDENT).isNotNull().cast("int")
+    a = third_week.select(*TERM_CAMPUS, STUDENT, known.alias("w3"), F.lit(0).alias("eot"))
+    b = end_of_term.select(*TERM_CAMPUS, STUDENT, F.lit(0).alias("w3"), known.alias("eot"))
     per_student = a.unionByName(b).groupBy(*TERM_CAMPUS, STUDENT).agg(F.max("w3").alias("w3"), F.max("eot").alias("eot"))
     return per_student.groupBy(*TERM_CAMPUS).agg(
         F.sum("w3").cast("bigint").alias("students_3wk"),
@@ -74,8 +76,11 @@ def units_progress(third_week: DataFrame) -> DataFrame:
 
 
 def class_year_mix(third_week: DataFrame) -> DataFrame:
-    """Students per class year, term and campus; NULL and empty class years are separate groups."""
-    return (_students(third_week).groupBy(*TERM_CAMPUS, "class_year_code")
+    """Students per class year, term and campus; NULL and empty class years are separate groups.
+
+    A group whose records all lack a student id is listed with no students.
+    """
+    return (third_week.groupBy(*TERM_CAMPUS, "class_year_code")
             .agg(F.count_distinct(STUDENT).cast("bigint").alias("students")))
 
 

@@ -23,6 +23,9 @@ LAYOUT_RECORD_TYPES = {"3wk": "3", "eot": "E"}
 
 ROUTED_COLUMNS = ["file_name", "line_no", "line", "layout"] + PARTITION_KEYS
 
+# Tasks that the lines of one delivery are dealt to.
+DELIVERY_SHARES = 16
+
 
 def parse_file_name(name: Column) -> dict[str, Column]:
     """Layout and partition keys from a landed file name; all NULL when it is misnamed."""
@@ -74,11 +77,15 @@ def route_landing(lines: DataFrame) -> DataFrame:
     trailing carriage return included; blank lines are kept.
     """
     cur = current_deliveries(deliveries(lines).where("well_formed"))
-    keys = cur.select("delivery_id", "layout", *PARTITION_KEYS)
+    # One delivery may hold a large share of all lines. Its lines are dealt to several tasks by their
+    # number, and its keys repeated for each.
+    keys = (cur.select("delivery_id", "layout", *PARTITION_KEYS)
+            .withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(DELIVERY_SHARES - 1)))))
     # Copies are identical rows, so a key-only distinct removes them with a hash aggregation
     # (no sort of the lines, which dropDuplicates would need for its string columns).
-    routed = (lines.select("delivery_id", "file_name", "line_no", "line")
-              .join(keys, "delivery_id")
+    routed = (lines.select("delivery_id", "file_name", "line_no", "line",
+                           F.pmod("line_no", F.lit(DELIVERY_SHARES)).cast("int").alias("_share"))
+              .join(keys, ["delivery_id", "_share"])
               .distinct())
     return routed.select(*ROUTED_COLUMNS)
 

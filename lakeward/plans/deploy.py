@@ -130,7 +130,7 @@ def apply_to_spark(spark: SparkSession, plan: DataFrame, declared: DataFrame) ->
                 spark.sql(f"DROP VIEW IF EXISTS {quote_ident(row['db'] + '.' + row['table_name'])}")
                 publish_table(spark, _spec_from_row(row), register_partitions=True)
         except Exception as exc:  # each object's failure is reported in its own row
-            error = str(exc).splitlines()[0][:500]
+            error = str(exc)
         results.append((row["db"], row["table_name"], row["action"], error))
     return spark.createDataFrame(results, "db string, table_name string, action string, error string")
 

@@ -279,7 +279,7 @@ def decode_nested_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode each routed 3wk line as a collection (items split at '|') and its name field as a
     map of family name to given names (entry separator ';', key separator ', ')."""
     routed = routed_lines(spark, tables_dir).where(F.col("layout") == THIRD_WEEK.name)
-    clean = F.regexp_replace("line", "\r$", "")
+    clean = F.regexp_replace("line", "\r\\z", "")
     text = routed.select("file_name", "line_no", clean.alias("fields"),
                          F.get(F.split(clean, r"\|", -1), 5).alias("name"))
     schema = {"fields": T.ArrayType(T.StringType())}

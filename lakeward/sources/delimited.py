@@ -37,7 +37,7 @@ def split_fields(line: Column, columns: list[str], sep: str = "|", null_marker:
 
 def strip_carriage_return(line: Column) -> Column:
     """Drop one trailing carriage return, as a text reader does for CRLF line ends."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def _sql_string(text: str) -> str:
@@ -85,15 +85,10 @@ def split_routed(routed: DataFrame, columns: list[str], partition_cols: list[str
     The text reader ends lines at LF or CRLF, so one trailing carriage return is dropped here too.
     """
     keys = [_quote(k) for k in partition_cols]
-    parts = routed.selectExpr(_split_sql("regexp_replace(line, '\\r$', '')", sep), *keys)
+    parts = routed.selectExpr(_split_sql("regexp_replace(line, '\\r\\\\z', '')", sep), *keys)
     return parts.selectExpr(*_index_sql("_parts", columns, HIVE_NULL), *keys)
 
 
-# Placeholders for escaped characters while splitting; neither occurs in text data.
-_ESC_BACKSLASH = "\u0001"
-_ESC_SEP = "\u0002"
-
-
 def parse_dialect(line: Column, n_fields: int, sep: str = "|", escape: str | None = "\\",
                   null_marker: str | None = "NULL") -> list[Column]:
     """Fields 1..n of ``line`` under an explicit dialect, as ``f1`` .. ``fn``.
@@ -101,22 +96,18 @@ def parse_dialect(line: Column, n_fields: int, sep: str = "|", escape: str | Non
     With an escape character, an escaped character is literal and the escape is removed, so an
     escaped separator does not split. A field equal to the null marker (before unescaping) is NULL.
     """
-    text = line
-    if escape is not None:
-        e, s = re.escape(escape), re.escape(sep)
-        text = F.regexp_replace(text, e + e, _ESC_BACKSLASH)
-        text = F.regexp_replace(text, e + s, _ESC_SEP)
-    parts = F.split(text, re.escape(sep), -1)
+    if escape is None:
+        parts = F.split(line, re.escape(sep), -1)
+    else:
+        # Each field follows a separator, so one is put before the first; an escape takes what follows it.
+        e, plain = re.escape(escape), f"[^{re.escape(escape)}{re.escape(sep)}]*+"
+        parts = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(f"(?s){re.escape(sep)}({plain}(?:{e}.?{plain})*+)"), F.lit(1))
     out = []
     for i in range(n_fields):
-        v = F.get(parts, i)
-        # The field as written (escapes still in place) is what the null marker is compared with.
-        raw_v = v
-        if escape is not None:
-            v = F.regexp_replace(v, re.escape(escape) + "(.)", "$1")
-            v = F.translate(v, _ESC_BACKSLASH + _ESC_SEP, escape + sep)
+        raw = F.get(parts, i)
+        v = raw if escape is None else F.regexp_replace(raw, f"(?s){e}(.)", "$1")
         if null_marker is not None:
-            v = F.when(raw_v != F.lit(null_marker), v)
+            v = F.when(raw != F.lit(null_marker), v)
         out.append(v.alias(f"f{i + 1}"))
     return out
 
@@ -170,8 +161,11 @@ def _nested(c: Column, dtype: T.DataType, item_sep: str, key_sep: str) -> Column
             F.regexp_extract(e, f"^(.*?)(?:{ks}|$)", 1).cast(dtype.keyType).alias("key"),
             F.when(F.instr(e, key_sep) > 0,
                    F.substring(e, F.instr(e, key_sep) + len(key_sep), 1 << 30)).cast(dtype.valueType).alias("value")))
+        # A map holds a key once: of repeated keys the last entry counts. Keys that don't convert are left out.
+        keys = F.array_compact(F.array_distinct(F.transform(entries, lambda e: e["key"])))
+        once = F.transform(keys, lambda k: F.element_at(F.filter(entries, lambda e: e["key"] == k), -1))
         return (F.when(c.isNull(), F.lit(None).cast(dtype)).when(c == "", F.create_map().cast(dtype))
-                .otherwise(F.map_from_entries(entries)))
+                .otherwise(F.map_from_entries(once)))
     return c.cast(dtype)
 
 
@@ -181,7 +175,7 @@ def decode_nested(df: DataFrame, schema: dict[str, T.DataType], item_sep: str =
 
     ``schema`` maps a column name to its array or map type. Items split on ``item_sep`` and map
     entries on ``key_sep``. An empty field is an empty collection, and a key with no value maps
-    to NULL. The defaults are Hive's collection and map-key separators.
+    to NULL. Of repeated keys the last entry counts. The defaults are Hive's collection and map-key separators.
     """
     cols = [_nested(F.col(c), schema[c], item_sep, key_sep).alias(c) if c in schema else F.col(c)
             for c in df.columns]

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeward.functions.layouts import END_OF_TERM, PARTITION_KEYS, THIRD_WEEK
+from lakeward.operators import enrollment, landing
 from lakeward.operators.conform import conform, conform_with_rejects, invalid_value_counts
 from lakeward.sources.control import read_control_file
-from lakeward.sources.delimited import decode_nested, number_file_lines, read_delimited, read_dialect, split_routed
+from lakeward.sources.delimited import (decode_nested, number_file_lines, parse_dialect, read_delimited, read_dialect,
+                                        split_routed, strip_carriage_return)
 from lakeward.sources.typed import read_projected, read_typed, same_rows, stored_as, write_partitioned
 from lakeward.session import run_dir
 
@@ -162,3 +165,53 @@ def test_files_numbered_across_splits_feed_the_dialect_reader(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows) == 24 + 3
     assert all(r.f1 == f"role-{r.line_no}" and r.f2 == f"f|{r.line_no}" for r in rows)
+
+
+@pytest.mark.parametrize("line, fields", [
+    ("a\x02b|c\x01d", ["a\x02b", "c\x01d", None]),
+    ("|x\\|y|", ["", "x|y", ""]),
+    ("a\\\rb|c\\\\|d", ["a\rb", "c\\", "d"]),
+    ("NULL|\\NULL|z\\", [None, "NULL", "z\\"]),
+])
+def test_dialect_takes_any_escaped_character(spark, line, fields):
+    df = spark.createDataFrame([(line,)], "line string")
+    assert list(df.select(*parse_dialect(F.col("line"), 3)).first()) == fields
+
+
+def test_one_trailing_carriage_return_is_dropped(spark):
+    df = spark.createDataFrame([("x\r\r",), ("x\r\n",)], "line string")
+    assert [r[0] for r in df.select(strip_carriage_return(F.col("line"))).collect()] == ["x\r", "x\r\n"]
+
+
+def test_repeated_map_key_keeps_its_last_entry(spark):
+    df = spark.createDataFrame([("k:1;j:3;k:2",)], "m string")
+    found = decode_nested(df, {"m": T.MapType(T.StringType(), T.StringType())}, item_sep=";", key_sep=":").first().m
+    assert found == {"k": "2", "j": "3"}
+
+
+def test_groups_without_student_ids_are_listed(spark):
+    rows = spark.createDataFrame([(None, "2023", "4", "01", "FR"), ("1", "2023", "4", "02", "FR")],
+                                 "identification_number string, year_registered string, term_registered_code string, "
+                                 "campus_registered_code string, class_year_code string")
+    assert sorted(r.students for r in enrollment.class_year_mix(rows).collect()) == [0, 1]
+    found = enrollment.third_week_vs_end_of_term(rows, rows.limit(0)).collect()
+    assert sorted((r.campus_registered_code, r.students_3wk, r["left"], r.added) for r in found) == [("01", 0, 0, 0), ("02", 1, 1, 0)]
+
+
+def test_no_shuffle_of_lines_by_delivery_alone(spark):
+    """A delivery that holds most lines must not become one task."""
+    delivery = F.when(F.col("id") < 1900, 1).otherwise(2).cast("long")
+    rows = spark.range(2000).select(F.format_string("3wk_2023_4_3_01_%d.txt", delivery).alias("file_name"), delivery.alias("delivery_id"),
+                                    F.col("id").alias("line_no"), F.lit("a|b").alias("line"), F.current_timestamp().alias("landed_at"))
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    try:
+        for k in kept:
+            spark.conf.set(k, "-1")
+        routed = landing.route_landing(rows)
+        plan = routed._jdf.queryExecution().executedPlan().toString()
+        line_shuffles = [x for x in plan.splitlines() if "Exchange hashpartitioning(delivery_id" in x]
+        assert line_shuffles and all("_share" in x for x in line_shuffles), plan
+        assert routed.count() == 2000
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
