@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import decimal
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -209,8 +210,8 @@ def test_no_shuffle_of_lines_by_delivery_alone(spark):
             spark.conf.set(k, "-1")
         routed = landing.route_landing(rows)
         plan = routed._jdf.queryExecution().executedPlan().toString()
-        line_shuffles = [x for x in plan.splitlines() if "Exchange hashpartitioning(delivery_id" in x]
-        assert line_shuffles and all("_share" in x for x in line_shuffles), plan
+        assert re.search(r"hashpartitioning\(delivery_id#\w+, _share#", plan), plan
+        assert not re.search(r"hashpartitioning\(delivery_id#\w+, \d+\)", plan), plan
         assert routed.count() == 2000
     finally:
         for k, v in kept.items():
