@@ -47,7 +47,7 @@ class PieceEncoder(dict):
     beyond it the memory starts afresh.
     """
 
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str, remember: int = 1_500_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
@@ -70,14 +70,17 @@ class PieceEncoder(dict):
         word = (self.before if before is None else before) + self.fold(word).translate(self.letters)
         return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
 
+    def _plain(self, plain: re.Match, before: str | None = None) -> bytes:
+        """The ids of what matches ``PLAIN_WORD``."""
+        word, marks, below, last = plain.groups()
+        ids = self._word(word, before) + self.marks(marks)
+        return ids + self.marks("\n") + self._word(below, "") + self.marks(last) if below else ids
+
     def __missing__(self, piece: str) -> bytes | None:
         if len(piece) > LONGEST_PIECE:
             return None
         if self.plain and (plain := PLAIN_WORD.fullmatch(piece)):
-            word, mark, below, last = plain.groups()
-            ids = self[word] + self.marks(mark) if mark or below else self._word(word)
-            if below:
-                ids += self.marks("\n") + self._word(below, "") + self.marks(last)
+            ids = self._plain(plain)
         elif not piece or piece[-1].isspace() or SEPARATORS.search(piece):
             ids = None
         else:
@@ -92,7 +95,9 @@ class PieceEncoder(dict):
         first, *rest = text.split(" ")
         if first and not first[-1].isspace() and not SEPARATORS.search(first):
             try:
-                return b"".join([*self._whole([first]), *map(self.__getitem__, rest)])
+                plain = self.plain and len(first) <= LONGEST_PIECE and PLAIN_WORD.fullmatch(first)
+                head = self._plain(plain, "") if plain else self._whole([first])[0]
+                return b"".join([head, *map(self.__getitem__, rest)])
             except TypeError:  # a piece that must not be encoded on its own
                 pass
         return self._whole([text])[0]
