@@ -140,3 +140,47 @@ def typed_null_profile(typed: DataFrame) -> DataFrame:
                     *[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in cols])
     return (agg.unpivot(["_rows"], cols, "column", "nulls")
             .select("column", F.col("_rows").cast("bigint").alias("rows"), F.col("nulls").cast("bigint").alias("nulls")))
+
+
+def cohort_retention(third_week: DataFrame) -> DataFrame:
+    """For each entering cohort and later term: students still enrolled, and their share.
+
+    A student's cohort is the first term with a record. Students with the same terms are counted
+    together before anything is expanded, so the work after that grows with the number of histories.
+    """
+    histories = (_students(third_week).groupBy(STUDENT)
+                 .agg(F.array_sort(F.collect_set(F.struct(*TERM))).alias("terms"))
+                 .groupBy("terms").agg(F.count("*").alias("students")))
+    enrolled = (histories.select(F.col("terms")[0].alias("cohort"), F.explode("terms").alias("term"), "students")
+                .groupBy("cohort", "term").agg(F.sum("students").alias("enrolled")))
+    at_start = F.max(F.when(F.col("cohort") == F.col("term"), F.col("enrolled"))).over(Window.partitionBy("cohort"))
+    return enrolled.withColumn("cohort_students", at_start).select(
+        F.col("cohort.year_registered").alias("cohort_year"), F.col("cohort.term_registered_code").alias("cohort_term"),
+        "term.year_registered", "term.term_registered_code", "cohort_students", "enrolled",
+        (F.col("enrolled") / F.col("cohort_students")).alias("rate"))
+
+
+def student_history(third_week: DataFrame, end_of_term: DataFrame) -> DataFrame:
+    """One record per student over all terms and both layouts.
+
+    Terms, campuses and majors are sets of few values, combined before the shuffle, so a
+    placeholder id with many records stays small.
+    """
+    points, units = "grade_points_curr_term", "units_attempted_graded_current_term"
+    common = [STUDENT, *TERM, "campus_registered_code", "major_code", "units_completed_ttd"]
+    rows = _students(end_of_term).select(*common, points, units).unionByName(
+        _students(third_week).select(*common), allowMissingColumns=True)
+    per_student = rows.groupBy(STUDENT).agg(
+        F.array_sort(F.collect_set(F.struct(*TERM))).alias("_terms"),
+        F.array_sort(F.collect_set("campus_registered_code")).alias("campuses"),
+        F.array_sort(F.collect_set(F.when(F.col("major_code") != "", F.col("major_code")))).alias("majors"),
+        F.max("units_completed_ttd").cast("decimal(4,1)").alias("units_completed"),
+        F.sum(points).cast("decimal(14,1)").alias("grade_points"),
+        F.sum(units).cast("decimal(13,1)").alias("graded_units"))
+    first, last = F.col("_terms")[0], F.element_at("_terms", -1)
+    gpa = F.when(F.col("graded_units") != 0, F.col("grade_points").cast("double") / F.col("graded_units").cast("double"))
+    return per_student.select(
+        STUDENT, F.size("_terms").cast("bigint").alias("terms"),
+        first["year_registered"].alias("first_year"), first["term_registered_code"].alias("first_term"),
+        last["year_registered"].alias("last_year"), last["term_registered_code"].alias("last_term"),
+        "campuses", "majors", "units_completed", "grade_points", "graded_units", gpa.alias("gpa"))

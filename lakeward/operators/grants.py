@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.operators.policy import (GRANT_COLUMNS, canonical_terms, fill_env, replay_grants,
+from lakeward.operators.policy import (GRANT_COLUMNS, canonical_terms, location_resource, replay_grants,
                                        tag_resource, with_principals)
 
 KINDS = ["TAG", "FILTER", "TABLE", "LOCATION", "TAG_MANAGEMENT"]
@@ -22,7 +22,8 @@ def resolved_changes(changes: DataFrame, principals: DataFrame) -> DataFrame:
     return with_principals(changes, principals)
 
 
-def _target(**fields) -> F.Column:
+def grant_target(**fields) -> F.Column:
+    """What a grant applies to, for joins with tables, filters and tags; unset parts are NULL."""
     names = ["db", "table_name", "filter_name", "terms"]
     vals = {k: F.lit(None).cast("string") for k in names[:3]}
     vals["terms"] = F.lit(None).cast("array<struct<key:string,values:array<string>>>")
@@ -33,7 +34,7 @@ def _target(**fields) -> F.Column:
 def tag_targets(c: DataFrame, kind: str = "TAG") -> DataFrame:
     rows = c.where(F.col("grant_kind") == kind)
     return rows.withColumn("resource", tag_resource(F.col("tag_expr"))) \
-        .withColumn("target", _target(terms=canonical_terms(F.col("tag_expr"))))
+        .withColumn("target", grant_target(terms=canonical_terms(F.col("tag_expr"))))
 
 
 def filter_targets(c: DataFrame, filters: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def filter_targets(c: DataFrame, filters: DataFrame) -> DataFrame:
     listed = filters.select("db", "table_name", "filter_name").distinct()
     rows = rows.join(listed, ["db", "table_name", "filter_name"], "left_semi")
     return rows.withColumn("resource", F.concat_ws(".", "db", "table_name", "filter_name")) \
-        .withColumn("target", _target(db=F.col("db"), table_name=F.col("table_name"),
+        .withColumn("target", grant_target(db=F.col("db"), table_name=F.col("table_name"),
                                       filter_name=F.col("filter_name")))
 
 
@@ -78,13 +79,13 @@ def table_targets(c: DataFrame, specs: DataFrame) -> DataFrame:
                .drop("_p", "_s", "_kind", "_anchor"))
     sel = named.unionByName(matched)
     return sel.withColumn("resource", F.concat_ws(".", "db", "_t")) \
-        .withColumn("target", _target(db=F.col("db"), table_name=F.col("_t"))).drop("_t")
+        .withColumn("target", grant_target(db=F.col("db"), table_name=F.col("_t"))).drop("_t")
 
 
 def location_targets(c: DataFrame) -> DataFrame:
     rows = c.where(F.col("grant_kind") == "LOCATION")
-    loc = F.regexp_replace(fill_env(F.col("location"), F.col("env"), every=True), "/+$", "")
-    return rows.withColumn("resource", loc).withColumn("target", _target())
+    loc = location_resource(F.col("location"), F.col("env"))
+    return rows.withColumn("resource", loc).withColumn("target", grant_target())
 
 
 def targeted_changes(changes: DataFrame, principals: DataFrame, filters: DataFrame, specs: DataFrame,

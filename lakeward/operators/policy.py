@@ -165,6 +165,11 @@ def fill_env(text: Column, env: Column, every: bool = False) -> Column:
     return F.when(pos > 0, F.overlay(text, env, pos, F.lit(5))).otherwise(text)
 
 
+def location_resource(location: Column, env: Column) -> Column:
+    """A granted storage path: every ``{env}`` filled in, trailing slashes removed."""
+    return F.regexp_replace(fill_env(location, env, every=True), "/+$", "")
+
+
 def with_principals(changes: DataFrame, principals: DataFrame) -> DataFrame:
     """Changes with ``role`` (the role each names for its environment) and ``principal_id``.
 

@@ -74,17 +74,17 @@ WITH filters AS (
     AND r.seq > a.added)
 ), tag_grants AS (
   SELECT g.principal_id, g.permission, g.grantable, g.resource, t.key AS tag_key, unnest(t.values) AS tag_value,
-    len(list_distinct(list_transform(x.tag_expr, lambda e: e.key))) AS n
+    len(list_distinct(x.tag_expr)) AS n, t AS term
   FROM grants g JOIN (SELECT DISTINCT ON (resource) resource, tag_expr FROM (
       SELECT array_to_string(list_transform(list_sort(list_transform(coalesce(tag_expr, []), lambda t: {'key': t.key, 'vals': array_to_string(list_sort(list_distinct(coalesce(t.values, []))), ',')})), lambda t: t.key || '=' || t.vals), ';') AS resource, tag_expr FROM grant_changes WHERE grant_kind = 'TAG')) x ON x.resource = g.resource,
   LATERAL (SELECT unnest(x.tag_expr) AS t)
   WHERE g.grant_kind = 'TAG'
 ), tag_paths AS (
   SELECT a.db, a.table_name, tg.principal_id, tg.permission, tg.grantable, 'TAG' AS via
-  FROM (SELECT DISTINCT principal_id, permission, grantable, resource, tag_key, tag_value, n FROM tag_grants) tg
+  FROM (SELECT DISTINCT principal_id, permission, grantable, resource, tag_key, tag_value, n, term FROM tag_grants) tg
   JOIN assigned a ON a.column_name IS NULL AND a.tag_key = tg.tag_key AND a.tag_value = tg.tag_value
   GROUP BY a.db, a.table_name, tg.principal_id, tg.permission, tg.grantable, tg.resource, tg.n
-  HAVING count(DISTINCT tg.tag_key) = tg.n
+  HAVING count(DISTINCT tg.term) = tg.n
 ), direct AS (
   SELECT split_part(resource, '.', 1) AS db, split_part(resource, '.', 2) AS table_name, principal_id, permission, grantable, grant_kind AS via
   FROM grants WHERE grant_kind IN ('TABLE', 'FILTER')

@@ -1,80 +1,25 @@
 """Deploying declared tables: validate configs, plan against the live catalog, apply the plan.
 
-The live catalog is a ``table_meta`` table (exported from the metastore, or read from Spark's
-catalog with ``catalog_snapshot``). Applying a plan produces the next catalog state as a new
-``table_meta`` table: planned objects take their declared definition, everything else is kept,
-and live-only tables are untouched. For a catalog Spark can reach, :func:`apply_to_spark`
-issues the matching DDL, one catalog call per changed object.
+The live catalog is a ``table_meta`` table, exported from the metastore or read from Spark's
+catalog with ``catalog_snapshot``. Applying a plan issues the statements for each object that
+changed; unchanged and live-only objects are not touched, and no data file is deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.operators import config as C
 from lakeward.operators import drift as D
-from lakeward.plans.catalog import TableSpec, create_database, publish_table, publish_view, quote_ident
-from lakeward.session import read_table, run_dir
-
-# The SerDe a table gets when its definition names none, by input format class.
-DEFAULT_SERDE = {
-    D.FORMAT_CLASSES["TEXTFILE"][0]: "org.apache.hadoop.hive.serde2.lazy.LazySimpleSerDe",
-    D.FORMAT_CLASSES["SEQUENCEFILE"][0]: "org.apache.hadoop.hive.serde2.lazy.LazySimpleSerDe",
-    D.FORMAT_CLASSES["RCFILE"][0]: "org.apache.hadoop.hive.serde2.columnar.LazyBinaryColumnarSerDe",
-    D.FORMAT_CLASSES["ORC"][0]: "org.apache.hadoop.hive.ql.io.orc.OrcSerde",
-    D.FORMAT_CLASSES["PARQUET"][0]: "org.apache.hadoop.hive.ql.io.parquet.serde.ParquetHiveSerDe",
-    D.FORMAT_CLASSES["AVRO"][0]: "org.apache.hadoop.hive.serde2.avro.AvroSerDe",
-}
-
-
-def _lookup(mapping: dict, key: Column) -> Column:
-    out = None
-    for k, v in mapping.items():
-        out = F.when(key == F.lit(k), F.lit(v)) if out is None else out.when(key == F.lit(k), F.lit(v))
-    return out
-
-
-def as_live(declared: DataFrame) -> DataFrame:
-    """Declared objects as the catalog reports them once created: format classes instead of
-    short names, a SerDe class for every table, ``serialization.format`` and ``EXTERNAL`` set."""
-    stored = F.upper(F.col("stored_as"))
-    in_fmt = F.coalesce(_lookup({k: v[0] for k, v in D.FORMAT_CLASSES.items()}, stored), F.col("input_format"),
-                        F.lit(D.FORMAT_CLASSES["TEXTFILE"][0]))
-    out_fmt = F.coalesce(_lookup({k: v[1] for k, v in D.FORMAT_CLASSES.items()}, stored), F.col("output_format"),
-                         F.lit(D.FORMAT_CLASSES["TEXTFILE"][1]))
-    is_view = F.col("table_type") == D.VIEW
-    kind = F.lower(F.col("row_format_kind"))
-    serde = F.when(kind == "serde", F.col("serde")).otherwise(
-        F.coalesce(_lookup(DEFAULT_SERDE, in_fmt), F.lit(DEFAULT_SERDE[D.FORMAT_CLASSES["TEXTFILE"][0]])))
-    # SerDe parameters exist only when a row format is declared; without one the table has none.
-    params = F.when(kind.isin("delimited", "serde"), F.col("serde_params"))
-    params = F.coalesce(params, F.create_map().cast("map<string,string>"))
-    params = F.when(F.map_contains_key(params, "serialization.format"), params).otherwise(
-        F.map_concat(params, F.create_map(F.lit("serialization.format"), F.lit("1"))))
-    props = F.coalesce(F.col("properties"), F.create_map().cast("map<string,string>"))
-    props = F.map_concat(F.map_filter(props, lambda k, v: k != "EXTERNAL"), F.create_map(F.lit("EXTERNAL"), F.lit("TRUE")))
-    none = F.lit(None)
-    return declared.select(
-        "db", "table_name", "table_type", "comment", F.when(~is_view, F.col("location")).alias("location"),
-        "columns", "partition_keys", "bucket_columns", "num_buckets",
-        none.cast("string").alias("row_format_kind"),
-        F.when(~is_view, serde).alias("serde"), F.when(~is_view, params).alias("serde_params"),
-        none.cast("string").alias("stored_as"),
-        F.when(~is_view, in_fmt).alias("input_format"), F.when(~is_view, out_fmt).alias("output_format"),
-        F.when(~is_view, props).otherwise(F.col("properties")).alias("properties"), "view_text")
-
-
-def apply_plan(plan: DataFrame, declared: DataFrame, live: DataFrame,
-               skipped_dbs: DataFrame | None = None) -> DataFrame:
-    """The catalog after applying ``plan``: created, re-created and replaced objects take their
-    declared definition; unchanged, failed and live-only objects keep their live one."""
-    todo = plan.where(F.col("action").isin("create", "recreate", "replace_view")).select("db", "table_name")
-    if skipped_dbs is not None:
-        todo = todo.join(skipped_dbs.select("db").distinct(), "db", "left_anti")
-    new_rows = as_live(declared.join(todo, ["db", "table_name"], "left_semi"))
-    kept = live.join(todo, ["db", "table_name"], "left_anti")
-    return kept.unionByName(new_rows.select(*kept.columns))
+from lakeward.plans.catalog import (SERDE_OPTION, TableSpec, catalog_snapshot, create_database, publish_table,
+                                    publish_view)
+from lakeward.session import read_table, run_dir, stored
+
+# The CSV reader's names for the row-format markers that it understands.
+CSV_OPTIONS = {"field.delim": "sep", "escape.delim": "escape", "serialization.null.format": "nullValue"}
 
 
 def invalid_databases(docs: DataFrame, env: str) -> DataFrame:
@@ -87,54 +32,77 @@ def invalid_databases(docs: DataFrame, env: str) -> DataFrame:
     return named.where(F.col("db").isNotNull()).distinct()
 
 
-def deploy(docs: DataFrame, declared: DataFrame, live: DataFrame, env: str, out: str) -> tuple[DataFrame, DataFrame]:
-    """Validate, plan and apply; writes the next catalog state to ``out`` and returns the plan and
-    the re-plan over that state (which reports every applied table as unchanged)."""
-    skipped = invalid_databases(docs, env)
-    plan = D.plan_changes(declared, live)
-    plan.write.mode("overwrite").parquet(f"{out}/plan")
-    plan = plan.sparkSession.read.parquet(f"{out}/plan")
-    apply_plan(plan, declared, live, skipped).write.mode("overwrite").parquet(f"{out}/catalog")
-    next_catalog = plan.sparkSession.read.parquet(f"{out}/catalog")
-    return plan, D.plan_changes(declared, next_catalog)
-
-
-def _spec_from_row(row) -> TableSpec:
-    stored = (row["stored_as"] or "").upper()
-    in_fmt = row["input_format"] or ""
-    fmt = "parquet" if stored == "PARQUET" or "Parquet" in in_fmt else "orc" if stored == "ORC" or "orc" in in_fmt.lower() else "text"
-    data = [(c["name"], c["type"]) for c in row["columns"]]
-    if fmt == "text":
-        data = [("value", "string")]
-    return TableSpec(db=row["db"], table=row["table_name"], location=row["location"], columns=data,
-                     partition_keys=[(c["name"], c["type"]) for c in row["partition_keys"]], fmt=fmt,
-                     comment=row["comment"], properties={k: v for k, v in (row["properties"] or {}).items()
-                                                         if k not in ("EXTERNAL", "transient_lastDdlTime")})
+def table_spec(row) -> TableSpec:
+    """A declared table (one ``table_meta`` row) as a table that Spark can create.
+
+    Delimited text becomes a CSV table with the declared markers; they and a declared SerDe class
+    are also kept as options, so that a later snapshot reports them.
+    """
+    stored_as = (row["stored_as"] or "").upper()
+    by_class = {classes[0]: name for name, classes in D.FORMAT_CLASSES.items()}
+    kind = stored_as or by_class.get(row["input_format"], "TEXTFILE")
+    if kind not in ("TEXTFILE", "PARQUET", "ORC"):
+        raise ValueError(f"Spark cannot create a table stored as {kind}")
+    options = dict(row["serde_params"] or {}) if row["row_format_kind"] else {}
+    if kind == "TEXTFILE":
+        options |= {CSV_OPTIONS[k]: v for k, v in options.items() if k in CSV_OPTIONS}
+    if row["serde"]:
+        options[SERDE_OPTION] = row["serde"]
+    return TableSpec(
+        db=row["db"], table=row["table_name"], location=row["location"], fmt="csv" if kind == "TEXTFILE" else kind.lower(),
+        columns=[tuple(c) for c in row["columns"]], partition_keys=[tuple(c) for c in row["partition_keys"] or []],
+        bucket_columns=list(row["bucket_columns"] or []), num_buckets=row["num_buckets"], comment=row["comment"],
+        options=options, properties={k: v for k, v in (row["properties"] or {}).items()
+                                     if k not in ("EXTERNAL", "transient_lastDdlTime")})
 
 
 def apply_to_spark(spark: SparkSession, plan: DataFrame, declared: DataFrame) -> DataFrame:
-    """Issue the DDL for every planned change in Spark's catalog; returns (db, table_name, action,
-    error) per attempted object. Text tables are registered as ``USING text`` tables, and a
-    failure is reported for its object instead of stopping the run."""
-    todo = (declared.join(plan.where(F.col("action").isin("create", "recreate", "replace_view")),
-                          ["db", "table_name"]).collect())
+    """Create, re-create or replace every planned object in Spark's catalog.
+
+    Returns (db, table_name, action, error) per attempted object: a failure is reported whole, for
+    its object, and does not stop the others. Tables come before the views that may read them.
+    Definitions reach the driver one partition at a time.
+    """
+    todo = (declared.dropDuplicates(["db", "table_name"])
+            .join(plan.where(F.col("action").isin("create", "recreate", "replace_view")), ["db", "table_name"])
+            .orderBy(F.col("table_type") == D.VIEW, "db", "table_name"))
     results = []
-    for row in todo:
+    for row in todo.toLocalIterator():
         error = None
         try:
-            create_database(spark, row["db"])
             if row["table_type"] == D.VIEW:
-                spark.sql(f"DROP TABLE IF EXISTS {quote_ident(row['db'] + '.' + row['table_name'])}")
                 publish_view(spark, f"{row['db']}.{row['table_name']}", row["view_text"])
             else:
-                spark.sql(f"DROP VIEW IF EXISTS {quote_ident(row['db'] + '.' + row['table_name'])}")
-                publish_table(spark, _spec_from_row(row), register_partitions=True)
-        except Exception as exc:  # each object's failure is reported in its own row
-            error = str(exc)
+                publish_table(spark, table_spec(row))
+        except (PySparkException, Py4JError, ValueError) as failure:
+            error = str(failure)
         results.append((row["db"], row["table_name"], row["action"], error))
     return spark.createDataFrame(results, "db string, table_name string, action string, error string")
 
 
+def below(declared: DataFrame, folder: str) -> DataFrame:
+    """``declared`` with every storage URI turned into a path below ``folder``, for a rehearsal."""
+    return declared.withColumn("location", F.regexp_replace("location", "^[A-Za-z0-9]+:/", folder))
+
+
+def deploy(docs: DataFrame, declared: DataFrame, live: DataFrame, env: str, out: str,
+           lake: str | None = None) -> DataFrame:
+    """Validate, plan and apply; returns the plan.
+
+    Under ``out`` it leaves the configuration errors (``violations``), whose databases are skipped,
+    and the outcome of each change (``applied``). With ``lake``, tables are created over folders
+    below it and not over their declared locations.
+    """
+    spark = docs.sparkSession
+    C.validate_documents(docs).write.parquet(f"{out}/violations")
+    plan = stored(D.plan_changes(declared, live), "deploy-plan")
+    valid = plan.join(invalid_databases(docs, env), "db", "left_anti")
+    for row in valid.where("action = 'create'").select("db").distinct().toLocalIterator():
+        create_database(spark, row["db"])
+    apply_to_spark(spark, valid, below(declared, lake) if lake else declared).write.parquet(f"{out}/applied")
+    return plan
+
+
 # --- jobs ----------------------------------------------------------------------------------
 
 ENV = "dev"
@@ -193,17 +161,12 @@ def drift_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deploy_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate configs, plan, apply to the catalog state, and check that re-planning is clean."""
+    """Deploy the declared tables to Spark's catalog, with their storage below this run's folder."""
     declared, live = _specs(spark, tables_dir)
     out = run_dir(spark, "deploy_tables")
-    plan, replan = deploy(_docs(spark, tables_dir), declared, live, ENV, out)
-    replan.write.mode("overwrite").parquet(f"{out}/replan")
-    return plan
+    return deploy(_docs(spark, tables_dir), declared, live, ENV, out, lake=f"{out}/lake")
 
 
 def catalog_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The exported live catalog plus whatever its databases hold in Spark's own catalog."""
-    from lakeward.plans.catalog import catalog_snapshot
-    exported = read_table(spark, tables_dir, "catalog_tables")
-    dbs = [r["db"] for r in exported.select("db").distinct().collect()]
-    return catalog_snapshot(spark, dbs, exported)
+    """All objects of Spark's own catalog, and the exported ones that it does not hold."""
+    return catalog_snapshot(spark, exported=read_table(spark, tables_dir, "catalog_tables"))

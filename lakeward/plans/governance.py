@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from lakeward.functions import json as J
 from lakeward.functions.layouts import THIRD_WEEK
 from lakeward.operators import access as A
+from lakeward.operators import control_changes as CC
 from lakeward.operators import grants as G
 from lakeward.operators import policy as P
+from lakeward.plans.catalog import publish_rows
 from lakeward.plans.ingest import typed
-from lakeward.session import read_table, run_dir
+from lakeward.session import read_table, run_dir, stored
 from lakeward.sources.control import read_control_file
 from lakeward.sources.delimited import read_dialect
 
@@ -95,17 +97,24 @@ def apply_cell_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.apply_cell_filter(typed(spark, tables_dir, THIRD_WEEK), *CELL_FILTER)
 
 
-# One principal's overlapping SELECT rules on the typed third-week table: (row filter, hidden).
-GOVERNED_RULES = [
-    ("campus_registered_code = '01'", ["social_security_number", "date_of_birth", "name"]),
-    ("year_registered >= '2020'", ["social_security_number", "sexual_orientation",
-                                   "sexual_orientation_please_specify"]),
-    ("class_year_code = '4' AND campus_registered_code = '02'", []),
-]
+def governed_read_job(spark: SparkSession, tables_dir: str, principal_id: int | None = None,
+                      db: str = "reg_processing_dev", table_name: str = "student_reg_3wk_parquet") -> DataFrame:
+    """What a principal may see of the typed third-week table under its current grants and filters.
 
-
-def governed_read_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.governed_read(typed(spark, tables_dir, THIRD_WEEK), GOVERNED_RULES)
+    Without ``principal_id``, the one with the most rules on the table. Only that principal's rules
+    for this one table come to the driver, where they become row and column expressions.
+    """
+    filters = P.define_cell_filters(_t(spark, tables_dir, "enroll_filter_changes"))
+    held_now = G.held_permissions(_t(spark, tables_dir, "enroll_grant_changes"), _t(spark, tables_dir, "principals"),
+                                  filters, _t(spark, tables_dir, "table_specs"), ENV, ["FILTER"])
+    rules = stored(A.select_rules(held_now, filters, db, table_name), "select-rules")
+    if principal_id is None:
+        most = rules.groupBy("principal_id").count().orderBy(F.desc("count"), "principal_id").first()
+        principal_id = most["principal_id"] if most else None
+    mine = [(r.filter_expression, r.excluded_columns) for r in
+            rules.where(F.col("principal_id") == principal_id).orderBy("filter_expression", "excluded_columns").collect()]
+    rows = typed(spark, tables_dir, THIRD_WEEK)
+    return A.governed_read(rows, A.resolvable_rules(rows, mine))
 
 
 # --- grants --------------------------------------------------------------------------------
@@ -148,23 +157,36 @@ def permissions_by_type_job(spark: SparkSession, tables_dir: str, resource_type:
 
 
 def _access(spark: SparkSession, tables_dir: str, tables: DataFrame) -> DataFrame:
-    return A.table_access(held(spark, tables_dir, ["TABLE", "FILTER", "TAG"]), assignment_state(spark, tables_dir),
-                          tables)
+    """Access to ``tables``; grants on other tables are left out before the replay."""
+    filters = filter_state(spark, tables_dir).join(tables.select("db", "table_name").distinct(), ["db", "table_name"],
+                                                   "left_semi")
+    replayed = G.held_permissions(_t(spark, tables_dir, "grant_changes"), _t(spark, tables_dir, "principals"), filters,
+                                  tables, ENV, ["TABLE", "FILTER", "TAG"])
+    return A.table_access(stored(replayed, "held"), assignment_state(spark, tables_dir), tables).select(
+        "db", "table_name", "principal_id", "permission", "grantable", "via")
 
 
 def table_permissions_job(spark: SparkSession, tables_dir: str, db: str = "reg_processing_u00001",
                           table_name: str = "advisor_note_00001") -> DataFrame:
-    one = _t(spark, tables_dir, "table_specs").where((F.col("db") == db) & (F.col("table_name") == table_name))
-    return _access(spark, tables_dir, one).select("db", "table_name", "principal_id", "permission", "grantable", "via")
+    return _access(spark, tables_dir, _t(spark, tables_dir, "table_specs").where(
+        (F.col("db") == db) & (F.col("table_name") == table_name)))
 
 
 def access_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The access matrix of every declared table, written as a reporting table and read back."""
-    out = f"{run_dir(spark, 'access_matrix')}/access_matrix"
-    matrix = _access(spark, tables_dir, _t(spark, tables_dir, "table_specs"))
-    matrix.select("db", "table_name", "principal_id", "permission", "grantable", "via") \
-        .write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """The access matrix of every declared table, published as ``access_reports.access_matrix``."""
+    return publish_rows(_access(spark, tables_dir, _t(spark, tables_dir, "table_specs")),
+                        "access_reports.access_matrix", f"{run_dir(spark, 'access_matrix')}/table")
+
+
+def location_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.location_coverage(grants_of(spark, tables_dir, ["LOCATION"]), _t(spark, tables_dir, "table_specs"))
+
+
+def sensitive_exposure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    effective = P.effective_tags(_t(spark, tables_dir, "table_specs"), assignment_state(spark, tables_dir))
+    return A.sensitive_exposure(stored(effective, "effective-tags"),
+                                stored(held(spark, tables_dir, ["TABLE", "FILTER", "TAG"]), "held"),
+                                filter_state(spark, tables_dir))
 
 
 def export_permissions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,3 +265,30 @@ def apply_policy_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     grants, rejects = tag_access_grants(_t(spark, tables_dir, "control_lines"), _t(spark, tables_dir, "principals"), ENV)
     rejects.write.mode("overwrite").parquet(f"{run_dir(spark, 'apply_policy_files')}/rejects")
     return P.replay_grants(grants).select(*P.GRANT_COLUMNS)
+
+
+def _keep_rejects(rejects: DataFrame, job: str) -> None:
+    rejects.write.mode("overwrite").parquet(f"{run_dir(rejects.sparkSession, job)}/rejects")
+
+
+def apply_grant_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Permissions given by the control files for cell filters, locations and tag management."""
+    grants, rejects = CC.grant_file_changes(_t(spark, tables_dir, "control_lines"), _t(spark, tables_dir, "principals"), ENV)
+    _keep_rejects(rejects, "apply_grant_files")
+    return P.replay_grants(grants).select(*P.GRANT_COLUMNS)
+
+
+def apply_assignment_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag assignments after the logged changes and then the control files."""
+    tags = tag_state(spark, tables_dir)
+    changes, rejects = CC.assignment_file_changes(
+        _t(spark, tables_dir, "control_lines"), _t(spark, tables_dir, "assignment_changes"), tags)
+    _keep_rejects(rejects, "apply_assignment_files")
+    return P.assign_tags(changes, tags)
+
+
+def apply_filter_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cell filters after the logged changes and then the control files, with their origin."""
+    changes, rejects = CC.filter_file_changes(_t(spark, tables_dir, "control_lines"), _t(spark, tables_dir, "filter_changes"))
+    _keep_rejects(rejects, "apply_filter_files")
+    return CC.filters_with_origin(changes)

@@ -15,7 +15,7 @@ from lakeward.functions.layouts import END_OF_TERM, PARTITION_KEYS, THIRD_WEEK,
 from lakeward.operators import enrollment as E
 from lakeward.operators import landing as L
 from lakeward.operators.conform import invalid_value_counts
-from lakeward.plans.catalog import TableSpec, load_partitions, publish_table, publish_view
+from lakeward.plans.catalog import TableSpec, load_partitions, publish_rows, publish_table, publish_view
 from lakeward.plans.convert import (convert_incoming, convert_zone, read_incoming, routed_raw, typed_rows,
                                     write_incoming)
 from lakeward.session import read_table, run_dir
@@ -335,3 +335,14 @@ def ethnicity_flag_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def typed_null_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.typed_null_profile(typed(spark, tables_dir, THIRD_WEEK))
+
+
+def cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.cohort_retention(typed(spark, tables_dir, THIRD_WEEK))
+
+
+def student_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated student table, published as ``reg_curated.student_history`` and read by name."""
+    routed = routed_lines(spark, tables_dir)
+    history = E.student_history(typed_rows(routed, THIRD_WEEK), typed_rows(routed, END_OF_TERM))
+    return publish_rows(history, "reg_curated.student_history", f"{run_dir(spark, 'student_history')}/table")

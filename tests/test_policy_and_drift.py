@@ -14,7 +14,6 @@ from lakeward.operators import drift as D
 from lakeward.operators import grants as G
 from lakeward.operators import policy as P
 from lakeward.plans.catalog import TABLE_META_SCHEMA
-from lakeward.plans.deploy import apply_plan
 
 TAG_SCHEMA = "seq bigint, op string, tag_key string, tag_values array<string>"
 
@@ -211,17 +210,6 @@ def test_drift_cases(spark):
     }
 
 
-def test_applying_a_plan_then_planning_again_changes_nothing(spark):
-    declared = _meta(spark, [_table("t1"), _table("t2", stored_as="PARQUET", row_format_kind=None, serde_params=None),
-                             _table("t3", comment="new"), _table("v", table_type="VIRTUAL_VIEW", location=None)])
-    live = _meta(spark, [_live(_table("t1")), _live(_table("t3")), _live(_table("other"))])
-    plan = D.plan_changes(declared, live)
-    after = apply_plan(plan, declared, live)
-    replan = {r.table_name: r.action for r in D.plan_changes(declared, after).collect()}
-    assert replan == {"t1": "unchanged", "t2": "unchanged", "t3": "unchanged", "v": "replace_view"}
-    assert after.where(F.col("table_name") == "other").count() == 1
-
-
 def test_validate_documents_rules(spark):
     # Made-up configuration documents, one per defect.
     good_item = {k: "x" for k in C.TABLE_ITEM_REQUIRED}
