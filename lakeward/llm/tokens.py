@@ -73,7 +73,8 @@ class PieceEncoder(dict):
     def _plain(self, plain: re.Match, before: str | None = None) -> bytes:
         """The ids of what matches ``PLAIN_WORD``."""
         word, marks, below, last = plain.groups()
-        ids = self._word(word, before) + self.marks(marks)
+        known = self.get(word) if before is None else None  # a word met without marks needs no second look
+        ids = (known or self._word(word, before)) + self.marks(marks)
         return ids + self.marks("\n") + self._word(below, "") + self.marks(last) if below else ids
 
     def __missing__(self, piece: str) -> bytes | None:
