@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from lakeward.functions.layouts import PARTITION_KEYS, Layout
 from lakeward.operators import landing as L
 from lakeward.plans.convert import typed_rows
-from lakeward.sources.typed import write_partitioned
+from lakeward.sources.typed import partition_predicate, write_partitioned
 
 LANDED_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("delivery_id", T.LongType()),
@@ -87,9 +87,10 @@ def convert_zone_stream(spark: SparkSession, landing: str, store: str, processin
         spark_ = batch.sparkSession
         stored = (spark_.read.schema(store_schema).option("basePath", store).parquet(store)
                   .where(F.col("batch_id") <= batch_id))
-        touched = spark_.read.schema(store_schema).option("basePath", store).parquet(f"{store}/batch_id={batch_id}") \
-            .select(*PARTITION_KEYS).distinct()
-        in_touched = stored.join(touched, PARTITION_KEYS, "left_semi").select(*LANDED_SCHEMA.fieldNames())
+        # A batch touches few partitions. As literals they prune the scan of the store to those folders.
+        touched = [r.asDict() for r in spark_.read.schema(store_schema).option("basePath", store)
+                   .parquet(f"{store}/batch_id={batch_id}").select(*PARTITION_KEYS).distinct().collect()]
+        in_touched = stored.where(partition_predicate(touched)).select(*LANDED_SCHEMA.fieldNames())
         write_partitioned(typed_rows(L.route_landing(in_touched), layout), processing, PARTITION_KEYS)
 
     (named.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
