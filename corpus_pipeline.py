@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeward.llm import decontaminate, exact_dedup, language, packing, simhash
@@ -17,46 +18,75 @@ from lakeward.llm.queries import tokenizer_file
 from lakeward.session import read_table, stored
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with row_id, a number that every row has for itself, since a doc_id may be null or shared.
+
+    It is the row's place in the stored files, so it is the same however often and in whatever parts the
+    files are read. Documents that don't come from files are stored first.
+    """
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")]
+    try:
+        placed = docs.select("*", *place)
+    except AnalysisException:
+        placed = stored(docs, "unnumbered").select("*", *place)
+    # One row per file.
+    files = placed.select("file").distinct().withColumn("nth", F.row_number().over(Window.orderBy("file")))
+    return (placed.join(F.broadcast(stored(files, "files")), "file")
+            .withColumn("row_id", F.expr("shiftleft(cast(nth as bigint), 40) + place")).drop("file", "nth", "place"))
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """Numbered documents as the operators take them, with the row_id in place of the doc_id."""
+    return docs.withColumn("doc_id", F.col("row_id")).drop("row_id")
+
+
 def without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
-    """``docs`` but those whose doc_id is in ``dropped``. A null doc_id is never dropped.
+    """Numbered ``docs`` but the rows whose row_id is a doc_id in ``dropped``; the numbers are left out.
 
     The ids are stored first: the join then knows their size, and while it is small the documents stay
     where they are.
     """
-    return docs.join(stored(dropped.select("doc_id").where("doc_id is not null").distinct(), name), "doc_id", "left_anti")
+    rows = stored(dropped.select(F.col("doc_id").alias("row_id")).distinct(), name)
+    return docs.join(rows, "row_id", "left_anti").drop("row_id")
+
+
+def one_of_each(docs: DataFrame, groups: DataFrame, name: str) -> DataFrame:
+    """Of each group keep the row with the smallest doc_id; a null doc_id counts as the largest.
+
+    ``groups`` has the row_id of numbered ``docs`` as doc_id, and the group.
+    """
+    groups = stored(groups.select("doc_id", "group"), f"{name}-groups")
+    first = (groups.join(docs.select(F.col("row_id").alias("doc_id"), F.col("doc_id").alias("own")), "doc_id")
+             .groupBy("group").agg(F.min(F.struct(F.col("own").isNull(), "own", "doc_id")).alias("first"))
+             .select("first.doc_id"))
+    return without(docs, groups.join(first, "doc_id", "left_anti"), name)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no identifiable language: their text is null or has no letter."""
-    found = language.identify(docs, language.fit(docs))
+    docs = numbered(docs)
+    found = language.identify(by_row(docs), language.fit(by_row(docs)))
     return without(docs, found.where(F.col("lang_pred") == language.UNKNOWN), "unknown-language")
 
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents with the same text keep the one with the smallest doc_id.
-
-    A row that repeats both doc_id and text goes too. Rows that share only their doc_id stay together.
-    """
-    copies = exact_dedup.find_copies(docs).groupBy("doc_id").agg(
-        F.max("kept").alias("kept"), F.min("kept").alias("all_kept"))
-    copies = stored(copies, "copies")
-    left = without(docs, copies.where("not kept"), "dropped-copies")
-    repeated = copies.where("kept and not all_kept and doc_id is not null").select("doc_id")
-    if repeated.isEmpty():
-        return left
-    return left.join(repeated, "doc_id", "left_anti").unionByName(
-        left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    """Of documents with the same text keep the one with the smallest doc_id."""
+    docs = numbered(docs)
+    copies = exact_dedup.find_copies(by_row(docs)).where("group_size > 1")
+    return one_of_each(docs, copies.withColumn("group", F.col("keep_id")), "copies")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest doc_id."""
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    return without(docs, groups.where("doc_id <> component_id"), "near-duplicates")
+    docs = numbered(docs)
+    found = simhash.near_duplicates(by_row(docs), shingle=4, distance=4)
+    return one_of_each(docs, found.withColumn("group", F.col("component_id")), "near-duplicates")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    return without(docs, decontaminate.find_passages(docs, read_table(spark, tables_dir, "benchmark")), "leaks")
+    docs = numbered(docs)
+    return without(docs, decontaminate.find_passages(by_row(docs), read_table(spark, tables_dir, "benchmark")), "leaks")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from lakeward.llm import site_tree, url_rules
+from lakeward.session import stored
 
 RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block")]
 
@@ -68,3 +69,19 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert sorted(i or 0 for i in ids if i != 11) == [0, *range(1, 9)]
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(ids)
+
+
+def test_pipeline_drops_rows_not_ids(spark, tmp_path):
+    """Rows without a doc_id are filtered like others, and a dropped row takes no other with its doc_id along."""
+    text = lambda seed: " ".join(f"w{(seed * 7919 + i * i * 31) % 9973}x" for i in range(200))
+    leak = " ".join(f"question{i}" for i in range(20))
+    rows = [(None, text(1), "en"), (None, text(1), "en"), (5, text(1) + "\n", "en"), (None, text(2), "en"), (None, text(2).upper(), "en"),
+            (None, None, "en"), (None, text(3) + " " + leak, "en"), (7, None, "en"), (7, text(4), "en"), (7, text(5) + " " + leak, "en"),
+            (7, text(2) + " ", "en"), (8, text(4), "en"), (8, text(6), "en"), (None, text(7), "en")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    left = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stored(stage(spark, left, str(tmp_path)), f"test-{name}")
+    got = sorted((r.doc_id or 0, r.text.strip().lower()) for r in left.collect())
+    assert got == sorted([(5, text(1)), (7, text(2)), (7, text(4)), (8, text(6)), (0, text(7))])
