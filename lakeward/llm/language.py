@@ -60,10 +60,15 @@ class LanguageModel:
     codes: np.ndarray  # languages x bits
     weights: np.ndarray  # trigram buckets x bits
 
-    def predict(self, text: str | None) -> tuple[str, float, bool]:
-        """Language, score from 0 to 1, and whether the runner-up is close."""
-        if not text or not LETTER.search(text) or not self.languages:
+    def predict(self, text: str | None) -> tuple[str | None, float, bool]:
+        """Language, score from 0 to 1, and whether the runner-up is close.
+
+        The language is None if the text has letters but no language was learned.
+        """
+        if not text or not LETTER.search(text):
             return UNKNOWN, 0.0, False
+        if not self.languages:
+            return None, 0.0, False
         counts = grams(text)
         n = counts.sum()
         margins = counts @ self.weights / n * min(n, CLEAR_GRAMS)
@@ -75,7 +80,7 @@ class LanguageModel:
 
 
 def fit(docs: DataFrame, most: int = TRAINING_DOCS) -> LanguageModel:
-    """Learn from ``docs`` (doc_id, text, lang) whose lang is not null, from about ``most`` of them."""
+    """Learn from ``docs`` (doc_id, text, lang) whose lang is neither null nor ``und``, from about ``most`` of them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}
         for batch in batches:
@@ -87,7 +92,7 @@ def fit(docs: DataFrame, most: int = TRAINING_DOCS) -> LanguageModel:
                 [pa.array([lang] * len(used)), pa.array(used, pa.int32()), pa.array(counts[used].astype(np.int64))],
                 names=["lang", "bucket", "n"])
 
-    labelled = about(docs.where("lang is not null and text is not null").select("doc_id", "text", "lang"), most)
+    labelled = about(docs.where((F.col("lang") != UNKNOWN) & F.col("text").isNotNull()).select("doc_id", "text", "lang"), most)
     # At most one row for each language and bucket.
     rows = (labelled.select("text", "lang").mapInArrow(count, "lang string, bucket int, n long")
             .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).collect())
@@ -106,7 +111,8 @@ def fit(docs: DataFrame, most: int = TRAINING_DOCS) -> LanguageModel:
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The language of every document: doc_id, lang_pred, score, ambiguous.
 
-    A text that is null or has no letter is ``und`` with score 0. Only the text is looked at; other
+    A text that is null or has no letter is ``und`` with score 0. If the model knows no language, lang_pred
+    is null for all other texts. Only the text is looked at; other
     columns of ``docs`` are ignored, and rows that repeat a doc_id are judged one by one.
     """
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -200,6 +200,14 @@ def test_language_of_held_out_rows(spark, odd):
     assert language.identify(odd, language.fit(test.limit(0))).where("lang_pred <> 'und'").isEmpty()
 
 
+def test_texts_are_not_unknown_for_want_of_a_model(spark, odd):
+    for lang in (None, "und"):
+        model = language.fit(spark.createDataFrame([(1, "some text", lang)], "doc_id long, text string, lang string"))
+        found = language.identify(odd, model).collect()
+        assert {r.doc_id for r in found if r.lang_pred == "und"} == {1, 2, 3, 10}
+        assert {r.doc_id for r in found if r.lang_pred is None} == {4, 5, 6, None, 8, 9}
+
+
 def test_codewords_differ():
     for n in (2, 3, 5, 12, 40):
         codes = language.codewords(n)
