@@ -34,6 +34,18 @@ def test_repeated_branches_are_dropped(spark):
     assert texts[91].startswith("Same on all pages")  # too few pages to tell
 
 
+def test_articles_stay_whole_and_copies_count_once(spark):
+    article = "<body><div class=x1>Site</div><article><h2>Summary</h2><p>Story {0}</p></article></body>"
+    plain = "<body><h3>{1}</h3><div class=x2>Same</div><div class=x3>Page {0} has a long text of its own, number {0}.</div></body>"
+    rows = [(i, "http://a.example/", article.format(i)) for i in range(8)]
+    rows += [(1000 + i, "http://b.example/", plain.format(i, f"Part {i % 5}")) for i in range(400)]
+    rows += [(2000 + i, "http://c.example/", plain.format(i if i < 4 else 3, f"Part {i if i < 4 else 3}")) for i in range(100)]
+    texts = {r.page_id: r.text for r in site_tree.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts[3] == "Summary Story 3"
+    assert texts[1007] == "Part 2 Page 7 has a long text of its own, number 7."
+    assert texts[2050] == "Part 3 Same Page 3 has a long text of its own, number 3."  # four pages are too few to tell
+
+
 def test_url_verdicts(spark):
     rows = [(1, "HTTPS://WWW.Example.ORG/es/5?q", "x"), (2, "http://example.org/en/17#t", "x"), (3, "http://example.org/en/27", "x"),
             (4, "http://notorg/x", "x"), (5, None, "x"), (6, "no host", "x"), (7, "http://b.org", "x"), (7, "http://b.org", "x")]
