@@ -2,7 +2,8 @@
 
 An item of m words may differ in k of them. Cut into k + 1 pieces, at least one piece must stand in
 the document unchanged, so one Aho-Corasick pass over a document finds every place worth a look. Each
-is then measured with Myers' bit-parallel edit distance, over words instead of letters.
+is then measured with Myers' bit-parallel edit distance, over words instead of letters. In scripts that
+put no spaces between words every character counts as a word.
 """
 
 from __future__ import annotations
@@ -19,16 +20,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
+#: Thai, Lao, Myanmar and Khmer with their vowel signs, kana, and Chinese characters.
+UNSPACED = ("\u0e01-\u0e3a\u0e40-\u0e4e\u0e50-\u0e59\u0e81-\u0ece\u0ed0-\u0edf\u1000-\u1049\u1050-\u109f\u1780-\u17d3\u17e0-\u17e9"
+            "\u3005-\u3007\u3041-\u309a\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+            "\uff66-\uff9f\U00020000-\U0003ffff")
+ONE_UNSPACED = re.compile(f"[{UNSPACED}]")
+WORD_OR_UNSPACED = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 ERROR_SHARE = 0.2
-LEAST_WORDS = 8  # shorter items are common phrases and say nothing
+LEAST_WORDS = 8  # shorter items must stand in a document word for word
 BLOCK_CHARS = 20_000_000  # benchmark text that one pass over the documents looks for
 
 Match = tuple[int | None, int, int, int]
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case words; accents are composed first, so both ways to write them are equal."""
-    return WORD.findall(unicodedata.normalize("NFC", text or "").lower())
+    """Lower-case words, or characters where a script has no spaces.
+
+    Accents are composed first, so both ways to write them are equal.
+    """
+    text = unicodedata.normalize("NFC", text or "").lower()
+    return (WORD_OR_UNSPACED if not text.isascii() and ONE_UNSPACED.search(text) else WORD).findall(text)
 
 
 def distances(pattern: list[str], text: list[str], anchored: bool = False) -> list[int]:
@@ -61,9 +72,9 @@ class Matcher:
         places: dict[str, list[tuple[int, int]]] = {}  # the item and where in it the piece ends
         for item_id, text in items:
             words = words_of(text)
-            if len(words) < max(1, least_words):
+            if not words:
                 continue
-            errors = min(int(error_share * len(words)), len(words) - 1)
+            errors = min(int(error_share * len(words)), len(words) - 1) if len(words) >= least_words else 0
             cuts = [i * len(words) // (errors + 1) for i in range(errors + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 places.setdefault(f" {' '.join(words[a:b])} ", []).append((len(self.items), b))
@@ -119,8 +130,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, error_share: float = ER
     """Passages of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
 
     One row per passage: doc_id, item_id, first_word, n_words and edits, the words that differ, at most
-    ``error_share`` of the item's. Items of fewer than ``least_words`` words are ignored, as are null
-    texts and other columns. A benchmark too large for a worker's memory is searched block by block,
+    ``error_share`` of the item's. Items of fewer than ``least_words`` words are found only unchanged. Null
+    texts, items without a word and other columns are ignored. A benchmark too large for a worker's memory is searched block by block,
     each against all documents.
     """
     def search(block: list[tuple[int | None, str]]) -> DataFrame:

@@ -188,6 +188,16 @@ def test_benchmark_passages_with_edits(spark, odd):
     assert decontaminate.find_passages(odd, bench).isEmpty()
 
 
+def test_short_and_unspaced_benchmark_items(spark):
+    chinese, thai = "水在标准大气压下的沸点是多少摄氏度", "น้ำเดือดที่อุณหภูมิเท่าไร"
+    docs = spark.createDataFrame([(1, "They asked: who wrote Hamlet? Nobody knew."), (2, "Who really wrote Hamlet?"),
+                                  (3, f"问题：{chinese}？答案"), (4, f"问题：{chinese.replace('标准', '正常')}？"), (5, f"ถาม{thai}ครับ"),
+                                  (6, "水"), (7, "who wrote hamlet who wrote hamlet")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, chinese), (3, thai), (4, "?!")], "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.first_word, r.edits) for r in decontaminate.find_passages(docs, bench).collect())
+    assert got == [(1, 1, 2, 0), (3, 2, 2, 0), (4, 2, 2, 2), (5, 3, 3, 0), (7, 1, 0, 0), (7, 1, 3, 0)]
+
+
 def test_language_of_held_out_rows(spark, odd):
     letters, pick = {"aa": "abcdefg", "bb": "hijklmn", "cc": "opqrstu"}, random.Random(5)
     text = lambda lang: " ".join("".join(pick.choice(letters[lang]) for _ in range(5)) for _ in range(12))
