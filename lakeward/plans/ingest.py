@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeward.functions.layouts import END_OF_TERM, PARTITION_KEYS, THIRD_WEEK, Layout
+from lakeward.functions.layouts import END_OF_TERM, LAYOUTS, PARTITION_KEYS, THIRD_WEEK, Layout
 from lakeward.operators import enrollment as E
 from lakeward.operators import landing as L
 from lakeward.operators.conform import invalid_value_counts
@@ -276,12 +276,13 @@ def write_bucketed_job(spark: SparkSession, tables_dir: str, buckets: int = 32)
 
 
 def decode_nested_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode each routed 3wk line as a collection (items split at '|') and its name field as a
+    """Decode each routed line as a collection (items split at '|') and its layout's name field as a
     map of family name to given names (entry separator ';', key separator ', ')."""
-    routed = routed_lines(spark, tables_dir).where(F.col("layout") == THIRD_WEEK.name)
+    routed = routed_lines(spark, tables_dir)
     clean = F.regexp_replace("line", "\r\\z", "")
+    name_at = F.coalesce(*[F.when(F.col("layout") == x.name, x.raw_columns.index("name")) for x in LAYOUTS.values()])
     text = routed.select("file_name", "line_no", clean.alias("fields"),
-                         F.get(F.split(clean, r"\|", -1), 5).alias("name"))
+                         F.get(F.split(clean, r"\|", -1), name_at).alias("name"))
     schema = {"fields": T.ArrayType(T.StringType())}
     decoded = decode_nested(text, schema, item_sep="|")
     return decode_nested(decoded, {"name": T.MapType(T.StringType(), T.StringType())}, item_sep=";", key_sep=", ")

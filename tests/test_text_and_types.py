@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from lakeward.functions.layouts import END_OF_TERM, PARTITION_KEYS, THIRD_WEEK
 from lakeward.operators import enrollment, landing
 from lakeward.operators.conform import conform, conform_with_rejects, invalid_value_counts
+from lakeward.plans import ingest
 from lakeward.sources.control import read_control_file
 from lakeward.sources.delimited import (decode_nested, number_file_lines, parse_dialect, read_delimited, read_dialect,
                                         split_routed, strip_carriage_return)
@@ -70,6 +71,15 @@ def test_decode_nested_arrays_and_maps(spark):
     assert rows[2].arr is None and rows[2].m is None
 
 
+def test_lines_of_both_layouts_are_decoded(spark, tmp_path):
+    # The names are made up for the test.
+    rows = [("3wk_2022_2_3_04_000002.txt", 1, 1, "3|04|id|2|2|Doe, Jo|x"), ("eot_2022_2_E_01_000003.txt", 2, 1, "E|01|id|2|2|Roe, Al|x")]
+    lines = spark.createDataFrame(rows, "file_name string, delivery_id long, line_no long, line string")
+    lines.withColumn("landed_at", F.current_timestamp()).write.parquet(str(tmp_path / "landed_lines.parquet"))
+    got = {r.file_name[:3]: (len(r.fields), r.name) for r in ingest.decode_nested_job(spark, str(tmp_path)).collect()}
+    assert got == {"3wk": (7, {"Doe": "Jo"}), "eot": (7, {"Roe": "Al"})}
+
+
 def _raw_row(layout, **values):
     row = {c: "" for c in layout.raw_columns}
     row.update(values)
