@@ -255,3 +255,18 @@ def test_licence_notices(spark, odd):
     assert not rows[4].base and not rows[4].detections and not rows[6].base and rows[6].n_words == 0
     assert {d.label for d in rows[5].detections} == {"cc-by-nc"} and places(7) == [("cc-by", 1, 2)]
     assert licenses.scan(odd).count() == len(ODD) and len(licenses.signature_rules()) > 200
+
+
+def test_real_notice_wording(spark):
+    notices = [
+        ("// SPDX-License-Identifier: MIT", {"mit"}), ("# SPDX-License-Identifier: Apache-2.0", {"apache"}),
+        ("/* SPDX-License-Identifier: GPL-3.0-only */", {"gpl"}), ("SPDX-License-Identifier: (MIT OR Apache-2.0)", {"mit", "apache"}),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation"
+         " files (the \"Software\"), to deal", {"mit"}),
+        ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that", {"bsd"}),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted", {"isc"}),
+        ("you can redistribute it and/or modify\nit under the terms of the GNU Lesser General Public License", {"lgpl"}),
+        ("This project is GPLv3.", {"gpl"}), ("License: LGPL-2.1", {"lgpl"}), ("He studied at MIT and likes permission slips.", set())]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(notices)], "doc_id long, text string")
+    found = {r.doc_id: {d.label for d in r.detections} for r in licenses.scan(docs).collect()}
+    assert found == {i: labels for i, (_, labels) in enumerate(notices)}
