@@ -67,10 +67,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2048 tokens."""
     docs = read_table(spark, tables_dir, "documents")
-    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.assign_sequences(pieces).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def token_file_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import struct
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,9 +15,10 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from lakeward.llm import decontaminate, exact_dedup, language, licenses, packing, simhash, token_store, tokens, toxicity
+from lakeward.llm import (decontaminate, exact_dedup, language, licenses, packing, queries, simhash, token_store, tokens,
+                          toxicity)
 from lakeward.llm.components import connected_components
-from lakeward.session import run_dir
+from lakeward.session import run_dir, stored
 
 VOCABULARIES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 DOCS = "doc_id long, text string, score string, row long"
@@ -73,6 +75,16 @@ def test_packed_pieces_rebuild_documents_without_gaps(spark, odd):
         packing.token_pieces(odd, path, capacity=100)
 
 
+def test_packing_report_stores_the_ids(spark, odd, tmp_path, monkeypatch):
+    path, kept = tokenizer_path("word_bpe_49k.json"), {}
+    odd.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(packing, "stored", lambda df, name: stored(df, kept.setdefault(name, df.columns) and name))
+    rows = queries.packed_documents(spark, str(tmp_path)).where("doc_id = 4").orderBy("start").collect()
+    ids = tokens.PieceEncoder(path).encode("One  two\nthree.") + struct.pack("<I", 1)
+    assert [r.ids_crc32 for r in rows] == [zlib.crc32(ids[4 * r.start:4 * (r.start + r.length)]) for r in rows]
+    assert "ids" in kept["token-pieces"]
+
+
 def test_token_store_round_trip(spark, odd):
     path, folder = tokenizer_path("byte_bpe_50k.json"), run_dir(spark, "test-tokens")
     token_store.write_tokens(odd, folder, path)
