@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm import (decontaminate, exact_dedup, language, licenses, packing, simhash, site_tree, token_store,
-                          toxicity, url_rules)
+from lakeward.llm import (collocations, decontaminate, exact_dedup, language, licenses, packing, secrets, simhash, site_tree,
+                          token_store, toxicity, url_rules)
 from lakeward.llm.sampling import held_out
 from lakeward.session import read_table, run_dir
 
@@ -94,3 +94,18 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, which one is kept of those with the same text."""
     return exact_dedup.find_copies(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "keep_id", "group_size", "kept", F.col("sha256").alias("text_sha256"))
+
+
+def strongest_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"), least=30, most=2000)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where credentials stand in each document, with counts and a digest of the three general kinds."""
+    general = ["assign", "access", "hex"]
+    joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    of_kind = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return secrets.find_secrets(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", *map(of_kind, general),
+        F.sha2(joined(F.filter("spans", lambda x: x["kind"].isin(*general))), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
