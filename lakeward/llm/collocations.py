@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lakeward.session import cut_lineage, stored
 
 LONGEST = 4
-STRETCH_BYTES = 8 << 20  # text whose windows are counted at once
+STRETCH_BYTES = 1 << 20  # text whose windows are counted at once
 RANKING_SHARES = 256  # parts in which the phrases of one language are ranked first
 UNKNOWN_LANGUAGE = "und"
 
@@ -105,7 +105,10 @@ def windows(docs: DataFrame) -> DataFrame:
 
 
 def phrase_counts(found: DataFrame, least: int) -> DataFrame:
-    """All phrases that stand at least ``least`` times: lang, phrase (each word ended by a line feed), n."""
+    """All phrases that stand at least ``least`` times: lang, phrase (each word ended by a line feed), n.
+
+    An empty phrase stands for each language and counts all of its words.
+    """
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
@@ -119,6 +122,10 @@ def phrase_counts(found: DataFrame, least: int) -> DataFrame:
                 has = sizes > k
                 parts[has, k] = codes[offsets[:-1][has] - offsets[0] + k]
             n = batch.column(1).to_numpy()
+            langs, lang = np.unique(parts[:, 1], return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [flat.dictionary.take(pa.array(langs)), pa.array([""] * len(langs)),
+                 pa.array(np.bincount(lang, n).astype(np.int64))], names=["lang", "phrase", "n"])
             changes = np.ones(len(batch), bool)
             changes[1:] = parts[1:, 0] != parts[:-1, 0]
             for length in range(1, LONGEST + 1):
@@ -139,7 +146,7 @@ def phrase_counts(found: DataFrame, least: int) -> DataFrame:
 
     ordered = found.repartitionByRange("key").sortWithinPartitions("key")
     return (ordered.mapInArrow(add_up, "lang string, phrase string, n long")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == "")))
 
 
 def beginnings(key: str) -> list[str]:
@@ -195,9 +202,10 @@ def collocations(docs: DataFrame, least: int = 30, most: int = 2000, absorbed: i
     A phrase is left out if ``absorbed`` percent of its places lie inside one longer phrase. Without words
     there are no rows.
     """
-    found = stored(windows(docs), "word-windows")
-    words = found.groupBy(F.substring_index(F.substring_index("key", "\n", 2), "\n", -1).alias("lang")).agg(F.sum("n").alias("words"))
-    counts = stored(phrase_counts(found, least), "phrase-counts")
+    # The windows are many more than the phrases: they are counted twice, for the ranges too, and not stored.
+    found = stored(phrase_counts(windows(docs), least), "phrase-counts")
+    words = found.where("phrase = ''").select("lang", F.col("n").alias("words"))
+    counts = found.where("phrase <> ''")
     turned = F.concat("lang", F.array_join(F.reverse(F.split("phrase", "\n")), "\n"), F.lit("\n"))
     left = beside_shorter(counts, F.concat("lang", F.lit("\n"), "phrase")).withColumnRenamed("shorter", "lefts")
     right = beside_shorter(counts, turned).select("lang", "phrase", F.col("shorter").alias("rights"))
