@@ -7,6 +7,9 @@ changed; unchanged and live-only objects are not touched, and no data file is de
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +17,16 @@ from pyspark.sql import functions as F
 
 from lakeward.operators import config as C
 from lakeward.operators import drift as D
-from lakeward.plans.catalog import (SERDE_OPTION, TableSpec, catalog_snapshot, create_database, publish_table,
-                                    publish_view)
+from lakeward.plans.catalog import (LOCATION_OPTION, SERDE_OPTION, TableSpec, catalog_snapshot, create_database,
+                                    publish_table, publish_view)
+from lakeward.plans.text_tables import publish_text_table
 from lakeward.session import read_table, run_dir, stored
 
-# The CSV reader's names for the row-format markers that it understands.
-CSV_OPTIONS = {"field.delim": "sep", "escape.delim": "escape", "serialization.null.format": "nullValue"}
+# How Spark reads the text of a declared SerDe class: the format, and its names for the SerDe's properties.
+SERDE_READERS = {
+    "jsonserde": ("json", {}),
+    "opencsvserde": ("csv", {"separatorChar": "sep", "quoteChar": "quote", "escapeChar": "escape"}),
+}
 
 
 def invalid_databases(docs: DataFrame, env: str) -> DataFrame:
@@ -35,8 +42,7 @@ def invalid_databases(docs: DataFrame, env: str) -> DataFrame:
 def table_spec(row) -> TableSpec:
     """A declared table (one ``table_meta`` row) as a table that Spark can create.
 
-    Delimited text becomes a CSV table with the declared markers; they and a declared SerDe class
-    are also kept as options, so that a later snapshot reports them.
+    Declared markers and SerDe class are kept as options, so that a later snapshot reports them.
     """
     stored_as = (row["stored_as"] or "").upper()
     by_class = {classes[0]: name for name, classes in D.FORMAT_CLASSES.items()}
@@ -44,19 +50,32 @@ def table_spec(row) -> TableSpec:
     if kind not in ("TEXTFILE", "PARQUET", "ORC"):
         raise ValueError(f"Spark cannot create a table stored as {kind}")
     options = dict(row["serde_params"] or {}) if row["row_format_kind"] else {}
-    if kind == "TEXTFILE":
-        options |= {CSV_OPTIONS[k]: v for k, v in options.items() if k in CSV_OPTIONS}
+    fmt = "text" if kind == "TEXTFILE" else kind.lower()
     if row["serde"]:
         options[SERDE_OPTION] = row["serde"]
+        if fmt == "text":
+            fmt, names = SERDE_READERS.get(row["serde"].rsplit(".", 1)[-1].lower(), (fmt, {}))
+            options |= {names[k]: v for k, v in options.items() if k in names}
+            if fmt == "csv" and (row["properties"] or {}).get("skip.header.line.count") == "1":
+                options["header"] = "true"
     return TableSpec(
-        db=row["db"], table=row["table_name"], location=row["location"], fmt="csv" if kind == "TEXTFILE" else kind.lower(),
+        db=row["db"], table=row["table_name"], location=row["location"], fmt=fmt,
         columns=[tuple(c) for c in row["columns"]], partition_keys=[tuple(c) for c in row["partition_keys"] or []],
         bucket_columns=list(row["bucket_columns"] or []), num_buckets=row["num_buckets"], comment=row["comment"],
         options=options, properties={k: v for k, v in (row["properties"] or {}).items()
                                      if k not in ("EXTERNAL", "transient_lastDdlTime")})
 
 
-def apply_to_spark(spark: SparkSession, plan: DataFrame, declared: DataFrame) -> DataFrame:
+def publish(spark: SparkSession, spec: TableSpec, lake: str | None = None) -> None:
+    """Publish ``spec`` in the form that its format needs; with ``lake``, over a folder below it that stands
+    for the declared location."""
+    if lake:
+        spec.options[LOCATION_OPTION] = spec.location
+        spec.location = re.sub("^[A-Za-z0-9]+:/", lambda _: lake, spec.location)
+    (publish_text_table if spec.fmt == "text" else publish_table)(spark, spec)
+
+
+def apply_to_spark(spark: SparkSession, plan: DataFrame, declared: DataFrame, lake: str | None = None) -> DataFrame:
     """Create, re-create or replace every planned object in Spark's catalog.
 
     Returns (db, table_name, action, error) per attempted object: a failure is reported whole, for
@@ -73,25 +92,20 @@ def apply_to_spark(spark: SparkSession, plan: DataFrame, declared: DataFrame) ->
             if row["table_type"] == D.VIEW:
                 publish_view(spark, f"{row['db']}.{row['table_name']}", row["view_text"])
             else:
-                publish_table(spark, table_spec(row))
+                publish(spark, table_spec(row), lake)
         except (PySparkException, Py4JError, ValueError) as failure:
             error = str(failure)
         results.append((row["db"], row["table_name"], row["action"], error))
     return spark.createDataFrame(results, "db string, table_name string, action string, error string")
 
 
-def below(declared: DataFrame, folder: str) -> DataFrame:
-    """``declared`` with every storage URI turned into a path below ``folder``, for a rehearsal."""
-    return declared.withColumn("location", F.regexp_replace("location", "^[A-Za-z0-9]+:/", folder))
-
-
 def deploy(docs: DataFrame, declared: DataFrame, live: DataFrame, env: str, out: str,
            lake: str | None = None) -> DataFrame:
     """Validate, plan and apply; returns the plan.
 
     Under ``out`` it leaves the configuration errors (``violations``), whose databases are skipped,
-    and the outcome of each change (``applied``). With ``lake``, tables are created over folders
-    below it and not over their declared locations.
+    and the outcome of each change (``applied``). With ``lake``, folders below it stand for the declared
+    locations, for a session that cannot reach those.
     """
     spark = docs.sparkSession
     C.validate_documents(docs).write.parquet(f"{out}/violations")
@@ -99,7 +113,7 @@ def deploy(docs: DataFrame, declared: DataFrame, live: DataFrame, env: str, out:
     valid = plan.join(invalid_databases(docs, env), "db", "left_anti")
     for row in valid.where("action = 'create'").select("db").distinct().toLocalIterator():
         create_database(spark, row["db"])
-    apply_to_spark(spark, valid, below(declared, lake) if lake else declared).write.parquet(f"{out}/applied")
+    apply_to_spark(spark, valid, declared, lake).write.parquet(f"{out}/applied")
     return plan
 
 
@@ -124,6 +138,13 @@ def validate_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.validate_documents(_docs(spark, tables_dir))
 
 
+def validate_configs_job(spark: SparkSession, tables_dir: str, schemas: dict[str, dict] | None = None) -> DataFrame:
+    """Every violation by documents of all kinds that ``schemas`` has a JSON schema for."""
+    schemas = schemas or {"tables": C.config_schema(), "permissions": C.PERMISSION_SCHEMA}
+    docs = _docs(spark, tables_dir)
+    return reduce(DataFrame.unionByName, [C.validate_documents(docs, schema, kind) for kind, schema in schemas.items()])
+
+
 def reconcile_table_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.reconcile_table_lists(_docs(spark, tables_dir))
 

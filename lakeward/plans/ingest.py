@@ -7,6 +7,8 @@ and returns its result as a DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,11 +20,17 @@ from lakeward.operators.conform import invalid_value_counts
 from lakeward.plans.catalog import TableSpec, load_partitions, publish_rows, publish_table, publish_view
 from lakeward.plans.convert import (convert_incoming, convert_zone, read_incoming, routed_raw, typed_rows,
                                     write_incoming)
+from lakeward.plans.text_tables import column_profile, publish_text_table
 from lakeward.session import read_table, run_dir
 from lakeward.sources.delimited import decode_nested
 from lakeward.sources.typed import (read_typed, same_rows, stored_as, write_bucketed, write_partitioned)
 
 PROCESSING_DB = "reg_processing_dev"
+INCOMING_DB = "reg_incoming_dev"
+RAW_TABLES = {THIRD_WEEK.name: "student_reg_3wk", END_OF_TERM.name: "student_reg_eot"}
+# Advising notes: a list of courses and a map of test scores within one delimited line.
+ADVISING_COLUMNS = [("identification_number", "string"), ("term", "string"), ("courses", "array<string>"),
+                    ("test_scores", "map<string,string>"), ("note", "string")]
 TYPED_TABLES = {THIRD_WEEK.name: "student_reg_3wk_parquet", END_OF_TERM.name: "student_reg_eot_parquet"}
 
 
@@ -189,6 +197,27 @@ def publish_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def publish_text_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store routed and advising lines as text, publish the three raw tables and profile them by name.
+
+    Each table is published twice, which keeps its files.
+    """
+    out = run_dir(spark, "publish_text_tables")
+    write_incoming(routed_lines(spark, tables_dir), f"{out}/incoming")
+    read_table(spark, tables_dir, "advising_lines").select("line").write.text(f"{out}/advising")
+    keys = [(k, "string") for k in PARTITION_KEYS]
+    specs = [TableSpec(INCOMING_DB, RAW_TABLES[name], f"{out}/incoming/layout={name}", [(c, "string") for c in layout.raw_columns],
+                       keys, options={"field.delim": "|"}) for name, layout in LAYOUTS.items()]
+    specs.append(TableSpec(INCOMING_DB, "student_advising", f"{out}/advising", ADVISING_COLUMNS,
+                           options={"field.delim": "|", "collection.delim": ";", "mapkey.delim": ":"}))
+    profiles = []
+    for spec in specs:
+        publish_text_table(spark, spec)
+        table = publish_text_table(spark, spec)
+        profiles.append(column_profile(table, [n for n, *_ in spec.columns]).select(F.lit(spec.table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def load_partitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the 3wk table without registering partitions, then register them and count rows
     per registered partition through the table."""

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 HIVE_NULL = "\\N"
+# SQL for a line without one trailing carriage return.
+TEXT_OF_LINE = "regexp_replace({}, '\\r\\\\z', '')"
 
 
 def split_fields(line: Column, columns: list[str], sep: str = "|", null_marker: str | None = HIVE_NULL) -> list[Column]:
@@ -73,9 +75,10 @@ def read_delimited(spark: SparkSession, path: str, columns: list[str], partition
     """
     schema = T.StructType([T.StructField("value", T.StringType())]
                           + [T.StructField(k, T.StringType()) for k in partition_cols])
-    text = spark.read.schema(schema).option("basePath", path).text(path)
+    # Only a line feed ends a line; a carriage return before it is dropped, one inside the line stays.
+    text = spark.read.schema(schema).option("basePath", path).option("lineSep", "\n").text(path)
     keys = [_quote(k) for k in partition_cols]
-    raw = text.selectExpr(_split_sql("value", sep), *keys)
+    raw = text.selectExpr(_split_sql(TEXT_OF_LINE.format("value"), sep), *keys)
     return raw.selectExpr(*_index_sql("_parts", columns, null_marker), *keys)
 
 
@@ -85,7 +88,7 @@ def split_routed(routed: DataFrame, columns: list[str], partition_cols: list[str
     The text reader ends lines at LF or CRLF, so one trailing carriage return is dropped here too.
     """
     keys = [_quote(k) for k in partition_cols]
-    parts = routed.selectExpr(_split_sql("regexp_replace(line, '\\r\\\\z', '')", sep), *keys)
+    parts = routed.selectExpr(_split_sql(TEXT_OF_LINE.format("line"), sep), *keys)
     return parts.selectExpr(*_index_sql("_parts", columns, HIVE_NULL), *keys)
 
 
