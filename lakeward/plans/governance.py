@@ -99,22 +99,45 @@ def apply_cell_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def governed_read_job(spark: SparkSession, tables_dir: str, principal_id: int | None = None,
                       db: str = "reg_processing_dev", table_name: str = "student_reg_3wk_parquet") -> DataFrame:
-    """What a principal may see of the typed third-week table under its current grants and filters.
+    """What a principal may see of the typed third-week table through all its grants together.
 
     Without ``principal_id``, the one with the most rules on the table. Only that principal's rules
-    for this one table come to the driver, where they become row and column expressions.
+    for this one table come to the driver, where they become row and column expressions. The table's
+    own logs hold filters that name columns it lacks; those show nothing.
     """
     filters = P.define_cell_filters(_t(spark, tables_dir, "enroll_filter_changes"))
-    held_now = G.held_permissions(_t(spark, tables_dir, "enroll_grant_changes"), _t(spark, tables_dir, "principals"),
-                                  filters, _t(spark, tables_dir, "table_specs"), ENV, ["FILTER"])
-    rules = stored(A.select_rules(held_now, filters, db, table_name), "select-rules")
+    specs = _t(spark, tables_dir, "table_specs")
+    own = G.held_permissions(_t(spark, tables_dir, "enroll_grant_changes"), _t(spark, tables_dir, "principals"),
+                             filters, specs, ENV, ["FILTER"])
+    columns = [c.name for c in THIRD_WEEK.typed_columns]
+    listed = spark.createDataFrame([(db, table_name, c) for c in columns], "db string, table_name string, column_name string")
+    # The table may also be granted as a whole or through tags, by the log of all tables.
+    here = specs.where((F.col("db") == db) & (F.col("table_name") == table_name))
+    tags = P.effective_tags(here, assignment_state(spark, tables_dir)).where("column_name is not null")
+    access = A.readable(own.unionByName(held(spark, tables_dir, ["TABLE", "TAG"])), filters, listed, tags)
+    rules = stored(A.select_rules(access, columns), "select-rules")
     if principal_id is None:
         most = rules.groupBy("principal_id").count().orderBy(F.desc("count"), "principal_id").first()
         principal_id = most["principal_id"] if most else None
-    mine = [(r.filter_expression, r.excluded_columns) for r in
-            rules.where(F.col("principal_id") == principal_id).orderBy("filter_expression", "excluded_columns").collect()]
+    mine = [(r.filter_expression, r.excluded_columns) for r in rules.where(F.col("principal_id") == principal_id).collect()]
     rows = typed(spark, tables_dir, THIRD_WEEK)
-    return A.governed_read(rows, A.resolvable_rules(rows, mine))
+    good = {None, *A.resolvable(rows, sorted({f for f, _ in mine if f is not None}))}
+    return A.governed_read(rows, [rule for rule in mine if rule[0] in good])
+
+
+def visible_cells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each declared table with the third-week layout, how many rows each principal sees of each column."""
+    names = [c.name for c in THIRD_WEEK.typed_columns]
+    specs = _t(spark, tables_dir, "table_specs").dropDuplicates(["db", "table_name"])
+    alike = F.transform("columns", lambda c: F.lower(c["name"])) == F.array(*[F.lit(n.lower()) for n in names])
+    tables = stored(specs.where((F.col("table_type") == "EXTERNAL_TABLE") & alike), "third-week-tables")
+    columns = tables.select("db", "table_name", F.explode(F.array(*[F.lit(n) for n in names])).alias("column_name"))
+    tags = P.effective_tags(tables, assignment_state(spark, tables_dir)).where("column_name is not null")
+    # Declared names may differ in case.
+    own_name = {n.lower(): n for n in names}
+    tags = tags.withColumn("column_name", F.create_map(*[F.lit(x) for pair in own_name.items() for x in pair])[F.lower("column_name")])
+    access = stored(A.readable(held(spark, tables_dir, ["TABLE", "FILTER", "TAG"]), filter_state(spark, tables_dir), columns, tags), "readable")
+    return A.visible_cells(typed(spark, tables_dir, THIRD_WEEK), access)
 
 
 # --- grants --------------------------------------------------------------------------------

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import itertools
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,12 +59,28 @@ def partition_predicate(partitions: list[dict[str, str]]) -> Column:
 DEFAULT_COMPRESSION = {"textfile": "none", "parquet": "snappy", "orc": "zlib"}
 
 
+# How a text table writes what would end a field or a line; None is the separator. The backslash comes first, so
+# that the others are not written twice, and is read last.
+ESCAPES = {"\\": "\\s", None: "\\p", "\n": "\\n", "\r": "\\r"}
+
+
 def to_delimited_text(df: DataFrame, sep: str = "|", null_marker: str = HIVE_NULL,
                       partition_cols: list[str] | None = None) -> DataFrame:
-    """One text line per row, fields joined by ``sep`` and NULL written as the null marker."""
+    """One text line per row, fields joined by ``sep`` and NULL written as the null marker.
+
+    In a value, a backslash, the separator and line ends are written as an escape sequence.
+    """
     partition_cols = partition_cols or []
-    data = [c for c in df.columns if c not in partition_cols]
-    line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit(null_marker)) for c in data])
+    data = [f for f in df.schema.fields if f.name not in partition_cols]
+
+    def text(f: T.StructField) -> Column:
+        value = F.col(f.name).cast("string")
+        if isinstance(f.dataType, T.StringType):
+            for plain, written in ESCAPES.items():
+                value = F.replace(value, F.lit(plain or sep), F.lit(written))
+        return F.coalesce(value, F.lit(null_marker))
+
+    line = F.concat_ws(sep, *map(text, data))
     return df.select(line.alias("value"), *partition_cols)
 
 
@@ -76,8 +92,11 @@ def from_delimited_text(text: DataFrame, schema: T.StructType, sep: str = "|", n
     parts = F.split(F.col("value"), re.escape(sep), -1)
     cols = []
     for i, f in enumerate(data):
-        v = F.get(parts, i)
-        cols.append(F.when(v != F.lit(null_marker), v).cast(f.dataType).alias(f.name))
+        v = raw = F.get(parts, i)
+        if isinstance(f.dataType, T.StringType):
+            for plain, written in reversed(ESCAPES.items()):
+                v = F.replace(v, F.lit(written), F.lit(plain or sep))
+        cols.append(F.when(raw != F.lit(null_marker), v).cast(f.dataType).alias(f.name))
     return text.select(*cols, *partition_cols)
 
 
@@ -110,16 +129,24 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def write_bucketed(df: DataFrame, table: str, cols: list[str], n: int, path: str,
+BUCKET_ROWS = 4_000_000  # rows that one bucket holds where the number of buckets is left open
+
+
+def write_bucketed(df: DataFrame, table: str, cols: list[str], n: int | None, path: str,
                    fmt: str = "parquet") -> DataFrame:
     """Publish ``df`` as an external catalog table hash-bucketed on ``cols`` into ``n`` buckets.
 
     Later joins and aggregations on the bucket columns read the buckets in place instead of
-    shuffling. Spark's bucket hash is not Hive's, so other engines see an unbucketed table.
+    shuffling. Without ``n``, it follows from the number of rows, as a power of two, so that tables of
+    different sizes can still be joined bucket by bucket. Rows move to the task of their bucket first,
+    which writes it as one file. Spark's bucket hash is not Hive's, so other engines see an unbucketed table.
     """
     spark = df.sparkSession
+    if n is None:
+        n = 1 << max(0, -(-df.count() // BUCKET_ROWS) - 1).bit_length()
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    (df.write.mode("overwrite").format(fmt).bucketBy(n, *cols).sortBy(*cols)
+    # Shuffles and buckets use the same hash.
+    (df.repartition(n, *cols).write.mode("overwrite").format(fmt).bucketBy(n, *cols).sortBy(*cols)
      .option("path", path).saveAsTable(table))
     return spark.table(table)
 
@@ -140,28 +167,13 @@ def domain_values(domain) -> list[str]:
     return [str(v) for v in domain]
 
 
-def projected_paths(root: str, template: str, domains: dict) -> list[str]:
-    """Every folder the template names inside the domains (the domains bound their number)."""
-    keys = list(domains)
-    values = [domain_values(domains[k]) for k in keys]
-    out = []
-    for combo in itertools.product(*values):
-        p = template
-        for k, v in zip(keys, combo):
-            p = p.replace("{" + k + "}", v)
-        out.append(f"{root.rstrip('/')}/{p.strip('/')}")
-    return out
-
-
-def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    found = []
-    for p in paths:
-        jp = jvm.org.apache.hadoop.fs.Path(p)
-        if jp.getFileSystem(conf).exists(jp):
-            found.append(p)
-    return found
+def projected_glob(root: str, template: str, domains: dict) -> str:
+    """One path pattern that matches every folder the template names inside the domains, and no other."""
+    path = template.strip("/")
+    for key, domain in domains.items():
+        values = [re.sub(r"([\\\[\]{}*?,^])", r"\\\1", v) for v in domain_values(domain)]
+        path = path.replace("{" + key + "}", "{" + ",".join(values) + "}")
+    return f"{root.rstrip('/')}/{path}"
 
 
 def read_projected(spark: SparkSession, root: str, template: str, domains: dict,
@@ -170,14 +182,16 @@ def read_projected(spark: SparkSession, root: str, template: str, domains: dict,
 
     ``template`` names keys in braces, such as ``{year}/{term}/{campus}``; ``domains`` gives each
     key's values. Only folders inside the domains are listed and read; the keys are taken from
-    each file's path and stay strings.
+    each file's path and stay strings. All folders are found by one listing.
     """
     keys = list(domains)
-    paths = _existing(spark, projected_paths(root, template, domains))
-    if not paths:
+    try:
+        df = spark.read.schema(schema).parquet(projected_glob(root, template, domains))
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
         empty = T.StructType(schema.fields + [T.StructField(k, T.StringType()) for k in keys])
         return spark.createDataFrame([], empty)
-    df = spark.read.schema(schema).parquet(*paths)
     in_path_order = sorted(keys, key=lambda k: template.index("{" + k + "}"))
     rx = _template_regex(template, in_path_order)
     path_col = F.col("_metadata.file_path")

@@ -3,8 +3,9 @@
 Changes may arrive in any order of ``seq``. The permission state is a streaming aggregation of
 ``max_by`` over ``seq`` per (principal, kind, resource, permission): the result only depends on
 which change is latest per key, not on arrival order, and the aggregation state lives in the
-checkpoint, so a restart neither loses nor repeats a change. Each micro-batch writes the whole
-state to a folder named by its batch id; readers take the newest complete one.
+checkpoint, so a restart neither loses nor repeats a change. The published state lies in folders by the
+hash of its key. A micro-batch only holds the keys that it changed, and rewrites only their folders;
+writing a batch again after a failure gives the same state.
 """
 
 from __future__ import annotations
@@ -15,6 +16,13 @@ from pyspark.sql import types as T
 
 from lakeward.operators import grants as G
 from lakeward.operators import policy as P
+from lakeward.session import stored
+from lakeward.sources.typed import write_partitioned
+
+
+STATE_FOLDERS = 64
+STATE = ("principal_id bigint, role string, grant_kind string, resource string, permission string, grantable boolean, "
+         "held boolean, folder int")
 
 
 def grant_change_schema() -> T.StructType:
@@ -41,23 +49,30 @@ def policy_change_stream(spark: SparkSession, source: str, out: str, checkpoint:
     events = P.grant_events(G.targeted_changes(changes, principals, filters, specs, env))
     state = events.groupBy(*P.GRANT_KEY, "role").agg(*P.grant_state_aggregates())
 
+    folder = F.pmod(F.xxhash64(*P.GRANT_KEY), F.lit(STATE_FOLDERS)).cast("int")
+    held = F.coalesce(F.col("_hold").isin(P.GRANT, P.GRANT_WITH_OPTION), F.lit(False))
+    grantable = held & F.coalesce(F.col("_opt") == P.GRANT_WITH_OPTION, F.lit(False))
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        held = P.held_from_state(batch).select("principal_id", "role", "grant_kind", "resource", "permission",
-                                               "grantable")
-        held.write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
+        # Permissions no longer held keep a row, so that no touched folder is left without rows.
+        changed = stored(batch.select("principal_id", "role", "grant_kind", "resource", "permission", grantable.alias("grantable"),
+                                      held.alias("held"), folder.alias("folder")), "changed-permissions")
+        touched = [r["folder"] for r in changed.select("folder").distinct().collect()]
+        before = _state(batch.sparkSession, out).where(F.col("folder").isin(touched))
+        same = [before[k].eqNullSafe(changed[k]) for k in P.GRANT_KEY]
+        write_partitioned(before.join(changed, same, "left_anti").unionByName(changed), out, ["folder"])
 
-    (state.writeStream.outputMode("complete").foreachBatch(publish)
+    (state.writeStream.outputMode("update").foreachBatch(publish)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
 
 
+def _state(spark: SparkSession, out: str) -> DataFrame:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], STATE)
+    return spark.read.schema(STATE).parquet(out)
+
+
 def current_permissions(spark: SparkSession, out: str) -> DataFrame:
-    """The newest permission state written by :func:`policy_change_stream`."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = sorted(s.getPath().getName() for s in fs.listStatus(path)
-                  if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
-    if not done:
-        return spark.createDataFrame([], "principal_id bigint, role string, grant_kind string, resource string, "
-                                         "permission string, grantable boolean")
-    return spark.read.parquet(f"{out}/{done[-1]}")
+    """The permissions held now, from the state kept by :func:`policy_change_stream`."""
+    return _state(spark, out).where("held").drop("held", "folder")

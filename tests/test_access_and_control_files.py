@@ -9,6 +9,7 @@ from lakeward.operators import access as A
 from lakeward.operators import control_changes as CC
 from lakeward.operators import enrollment as E
 from lakeward.operators import policy as P
+import pytest
 from pyspark.sql import functions as F
 
 HELD = ("principal_id bigint, permission string, grantable boolean, grant_kind string, resource string, "
@@ -118,15 +119,68 @@ def test_rules_come_from_grants_and_unknown_columns_show_nothing(spark):
         (2, "SELECT", False, "TABLE", "d.t", ("d", "t", None, None)), (1, "SELECT", False, "TABLE", "d.u", ("d", "u", None, None))], HELD)
     filters = spark.createDataFrame([("d", "t", "f", "a > 1", ["B"]), ("d", "t", "bad", "nothing = 1", [])],
                                     "db string, table_name string, filter_name string, filter_expression string, excluded_columns array<string>")
-    rules = A.select_rules(held, filters, "d", "t")
     df = spark.createDataFrame([(1, 2), (2, 3)], "a int, b int")
+    columns = spark.createDataFrame([("d", "t", "a"), ("d", "t", "b")], "db string, table_name string, column_name string")
+    no_tags = columns.limit(0).withColumns({"tag_key": F.lit("x"), "tag_value": F.lit("y")})
+    rules = A.select_rules(A.readable(held, filters, columns, no_tags), df.columns)
 
     def seen(principal):
         mine = [(r.filter_expression, r.excluded_columns) for r in rules.where(F.col("principal_id") == principal).collect()]
-        return _rows(A.governed_read(df, A.resolvable_rules(df, mine)))
+        good = {None, *A.resolvable(df, [f for f, _ in mine if f])}
+        return _rows(A.governed_read(df, [rule for rule in mine if rule[0] in good]))
     assert (seen(1), seen(2), seen(3)) == ([(2,)], [(1, 2), (2, 3)], [])
 
 
+def test_grants_of_all_kinds_add_up_per_cell(spark):
+    """Every cell of a read, and the counts of visible cells, against a look at each grant for each cell."""
+    rows = [(a, b, c) for a in (1, 2, 3, None) for b in ("x", "y") for c in (1, 5)] + [(1, "x", 1)]
+    df = spark.createDataFrame(rows, "a int, B string, c int")
+    tags = {"a": {("zone", "raw")}, "B": {("zone", "raw"), ("level", "low")}, "c": set()}
+    filters = {"f": ("a > 1", ["b"]), "g": ("b = 'x'", None), "h": ("c = 5 and a < 3", ["A", "C"]), "bad": ("nothing > 1", [])}
+    tests = {"a > 1": lambda a, b, c: a is not None and a > 1, "b = 'x'": lambda a, b, c: b == "x",
+             "c = 5 and a < 3": lambda a, b, c: c == 5 and a is not None and a < 3, "nothing > 1": lambda a, b, c: False}
+    held_by = {1: ["f"], 2: ["f", "g"], 3: ["h", "bad"], 4: ["TABLE"], 5: [("zone", ["raw"])], 6: ["h", ("level", ["low", "high"])],
+               7: [("zone", ["other"]), "bad"], 8: ["f", "h"]}
+
+    def shows(grant, row, column):
+        if grant == "TABLE":
+            return True
+        if isinstance(grant, tuple):
+            return any((grant[0], v) in tags[column] for v in grant[1])
+        expression, hidden = filters[grant]
+        return column.lower() not in [h.lower() for h in hidden or []] and tests[expression](*row)
+
+    def grant(principal, what):
+        if isinstance(what, tuple):
+            return (principal, "SELECT", False, "TAG", str(what), (None, None, None, [what]))
+        kind = what if what == "TABLE" else "FILTER"
+        return (principal, "SELECT", False, kind, f"d.t.{what}", ("d", "t", None if kind == "TABLE" else what, None))
+    held = spark.createDataFrame([grant(p, g) for p, gs in held_by.items() for g in gs] + [
+        (9, "ALTER", False, "TABLE", "d.t", ("d", "t", None, None)), (9, "SELECT", False, "TABLE", "d.u", ("d", "u", None, None))], HELD)
+    listed = spark.createDataFrame([("d", "t", n, *v) for n, v in filters.items()],
+                                   "db string, table_name string, filter_name string, filter_expression string, excluded_columns array<string>")
+    columns = spark.createDataFrame([("d", "t", c) for c in df.columns], "db string, table_name string, column_name string")
+    tagged = spark.createDataFrame([("d", "t", c, *t) for c, ts in tags.items() for t in ts],
+                                   "db string, table_name string, column_name string, tag_key string, tag_value string")
+    access = A.readable(held, listed, columns, tagged)
+    counts = {("d", "t", p, name): n for p, gs in held_by.items() for i, name in enumerate(df.columns)
+              if (n := sum(any(shows(g, row, name) for g in gs) for row in rows))}
+    assert {tuple(r)[:4]: r["rows"] for r in A.visible_cells(df, access).collect()} == counts
+    rules = A.select_rules(access, df.columns).where("coalesce(filter_expression, '') <> 'nothing > 1'").collect()
+    for p, gs in held_by.items():
+        got = A.governed_read(df, [(r.filter_expression, r.excluded_columns) for r in rules if r.principal_id == p])
+        visible = [[row[i] if any(shows(g, row, name) for g in gs) else None for i, name in enumerate(df.columns)]
+                   for row in rows if any(shows(g, row, name) for g in gs for name in df.columns)]
+        kept = [i for i, name in enumerate(df.columns) if name in got.columns]
+        assert sorted(map(str, map(tuple, got.collect()))) == sorted(str(tuple(v[i] for i in kept)) for v in visible)
+        assert {name for _, _, q, name in counts if q == p} <= set(got.columns)
+
+
+def test_a_read_fails_on_a_filter_that_does_not_resolve(spark):
+    with pytest.raises(ValueError, match="nothing > 1"):
+        A.governed_read(spark.createDataFrame([(1,)], "a int"), [("a = 1", []), ("nothing > 1", [])])
+
+
 def test_cohorts_and_histories(spark):
     columns = ("identification_number string, year_registered string, term_registered_code string, "
                "campus_registered_code string, major_code string, units_completed_ttd decimal(4,1)")

@@ -6,6 +6,7 @@ import itertools
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeward.operators import access as A
@@ -229,3 +230,20 @@ def test_validate_documents_rules(spark):
                    (2, "/athena_tables", "minItems", None),
                    (3, "/database", "required", "owner"), (3, "/database/include_env_suffix", "enum", None),
                    (3, "/folders", "type", None)}
+
+
+def test_documents_are_checked_against_a_given_schema(spark):
+    schema = {"$schema": "x", "type": "object", "required": ["a/b"], "properties": {
+        "a/b": {"type": "array", "minItems": 2, "items": {"type": ["integer", "null"], "enum": [1, 2, None]}},
+        "pair": {"items": [{"type": "string"}, {"type": "object", "properties": {"n": {"type": "number", "enum": [0.5, "it's"]}}}]},
+        "free": {}}}
+    bodies = ['{"a/b": [1, 2]}', '{"a/b": [1]}', '{"a/b": [3, 1.5, null, "1"], "pair": ["x", {"n": 0.5}, 3]}', '{"pair": [1, {"n": "it\'s"}]}',
+              "[1]", "null", "{", '{"a/b": {"x": 1}, "free": [], "pair": "text"}', '{"a/b": [1, 2], "pair": [null, {"n": true}]}']
+    docs = spark.createDataFrame([(i, "k", b) for i, b in enumerate(bodies)] + [(99, "other", "{")], "doc_id long, kind string, body string")
+    assert sorted((tuple(r) for r in C.validate_documents(docs, schema, "k").collect()), key=lambda r: r[:3]) == sorted([
+        (1, "/a~1b", "minItems", None), (2, "/a~1b/0", "enum", None), (2, "/a~1b/1", "type", None), (2, "/a~1b/1", "enum", None),
+        (2, "/a~1b/3", "type", None), (2, "/a~1b/3", "enum", None), (3, "", "required", "a/b"), (3, "/pair/0", "type", None),
+        (3, "/pair/1/n", "type", None), (4, "", "type", None), (5, "", "type", None), (6, "", "parse", None), (7, "/a~1b", "type", None),
+        (8, "/pair/0", "type", None), (8, "/pair/1/n", "type", None), (8, "/pair/1/n", "enum", None)], key=lambda r: r[:3])
+    with pytest.raises(ValueError, match="pattern"):
+        C.validate_documents(docs, {"pattern": "x"})
