@@ -79,6 +79,20 @@ def conform_with_rejects(raw: DataFrame, layout: Layout) -> tuple[DataFrame, Dat
     return accepted, rejected
 
 
+def set_aside(raw: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`conform_with_rejects` for rows that must go back to their sender.
+
+    Returns the typed rows, and the other rows with all columns of ``raw`` besides the layout's and with
+    ``bad_columns``, the typed names of the columns with invalid values in layout order.
+    """
+    fields = set(layout.raw_columns)
+    kept = [_q(c) for c in raw.columns if c not in fields]
+    # As in conform, the metric keeps the filters above the split of the line.
+    flagged = raw.selectExpr("*", f"{_invalid_columns_sql(layout)} AS bad_columns").observe(
+        f"checked_{layout.name}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
+    return conform(flagged.where("size(bad_columns) = 0"), layout), flagged.where("size(bad_columns) > 0").selectExpr(*kept, "bad_columns")
+
+
 def invalid_value_counts(raw: DataFrame, layout: Layout) -> DataFrame:
     """Per typed column, the number of rows whose raw value was set to NULL by typing.
 

@@ -6,11 +6,11 @@ Each grant kind names its resource differently; this module maps every change to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeward.operators.policy import (GRANT_COLUMNS, canonical_terms, location_resource, replay_grants,
-                                       tag_resource, with_principals)
+from lakeward.operators.policy import (GRANT_COLUMNS, GRANT_KEY, REVOKE, REVOKE_OPTION, canonical_terms, grant_events,
+                                       location_resource, replay_grants, tag_resource, with_principals)
 
 KINDS = ["TAG", "FILTER", "TABLE", "LOCATION", "TAG_MANAGEMENT"]
 _REPLAY = ["seq", "op", "principal_id", "role", "grant_kind", "resource", "permissions",
@@ -123,6 +123,24 @@ def current_grants(changes: DataFrame, principals: DataFrame, filters: DataFrame
     return held_permissions(changes, principals, filters, specs, env, kinds).select(*GRANT_COLUMNS)
 
 
+def grant_history(changes: DataFrame, principals: DataFrame, filters: DataFrame, specs: DataFrame,
+                  env: str) -> DataFrame:
+    """Who held which permission from when to when: one row per unbroken span.
+
+    A span runs from the change that granted a permission (from_seq, granted_at) to the one that revoked it
+    (until_seq, revoked_at; NULL while it is held). Granting what is held, revoking what is not, and revoking
+    the grant option change nothing.
+    """
+    moments = changes.withColumn("seq", F.struct("seq", "changed_at"))
+    events = (grant_events(targeted_changes(moments, principals, filters, specs, env)).where(F.col("event") != REVOKE_OPTION)
+              .select(*GRANT_KEY, "seq", (F.col("event") != REVOKE).alias("held")))
+    in_order = Window.partitionBy(*GRANT_KEY).orderBy("seq")
+    turns = (events.withColumn("before", F.coalesce(F.lag("held").over(in_order), F.lit(False)))
+             .where("held <> before").withColumn("until", F.lead("seq").over(in_order)).where("held"))
+    return turns.select(*GRANT_KEY, F.col("seq.seq").alias("from_seq"), F.col("seq.changed_at").alias("granted_at"),
+                        F.col("until.seq").alias("until_seq"), F.col("until.changed_at").alias("revoked_at"))
+
+
 def grant_rejects(changes: DataFrame, principals: DataFrame, filters: DataFrame, specs: DataFrame,
                   env: str) -> DataFrame:
     """Changes skipped for a reason other than environment: seq and the first reason."""

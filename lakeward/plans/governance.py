@@ -14,6 +14,7 @@ from lakeward.operators import access as A
 from lakeward.operators import control_changes as CC
 from lakeward.operators import grants as G
 from lakeward.operators import policy as P
+from lakeward.operators.config import grant_config_tables
 from lakeward.plans.catalog import publish_rows
 from lakeward.plans.ingest import typed
 from lakeward.session import read_table, run_dir, stored
@@ -175,6 +176,18 @@ def grant_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                            filter_state(spark, tables_dir), _t(spark, tables_dir, "table_specs"), ENV)
 
 
+def grant_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.grant_history(_t(spark, tables_dir, "grant_changes"), _t(spark, tables_dir, "principals"),
+                           filter_state(spark, tables_dir), _t(spark, tables_dir, "table_specs"), ENV)
+
+
+def grant_config_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grants of permission documents; those of tables that no configuration lists are also kept as errors."""
+    grants = stored(grant_config_tables(_t(spark, tables_dir, "config_docs"), ENV), "config-grants")
+    _keep_rejects(grants.where("not granted").drop("granted"), "grant_config_tables")
+    return grants
+
+
 def permissions_by_type_job(spark: SparkSession, tables_dir: str, resource_type: str = "TABLE") -> DataFrame:
     return A.permissions_by_type(grants_of(spark, tables_dir), resource_type)
 

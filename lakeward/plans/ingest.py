@@ -16,13 +16,14 @@ from pyspark.sql import types as T
 from lakeward.functions.layouts import END_OF_TERM, LAYOUTS, PARTITION_KEYS, THIRD_WEEK, Layout
 from lakeward.operators import enrollment as E
 from lakeward.operators import landing as L
-from lakeward.operators.conform import invalid_value_counts
+from lakeward.operators.conform import invalid_value_counts, set_aside, typed_sql
+from lakeward.operators.persons import person_index
 from lakeward.plans.catalog import TableSpec, load_partitions, publish_rows, publish_table, publish_view
 from lakeward.plans.convert import (convert_incoming, convert_zone, read_incoming, routed_raw, typed_rows,
                                     write_incoming)
 from lakeward.plans.text_tables import column_profile, publish_text_table
 from lakeward.session import read_table, run_dir
-from lakeward.sources.delimited import decode_nested
+from lakeward.sources.delimited import decode_nested, split_routed
 from lakeward.sources.typed import (read_typed, same_rows, stored_as, write_bucketed, write_partitioned)
 
 PROCESSING_DB = "reg_processing_dev"
@@ -323,6 +324,30 @@ def invalid_value_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         invalid_value_counts(routed_raw(routed, END_OF_TERM), END_OF_TERM))
 
 
+def quarantine_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write clean records of both layouts as typed zones, and set the others aside, unchanged, with their bad columns."""
+    out = run_dir(spark, "quarantine_records")
+    routed = routed_lines(spark, tables_dir)
+    carried = ["file_name", "line_no", "layout", "line", *PARTITION_KEYS]
+    for name, layout in LAYOUTS.items():
+        clean, aside = set_aside(split_routed(routed.where(F.col("layout") == name), layout.raw_columns, carried), layout)
+        write_partitioned(clean, f"{out}/processing/{name}", PARTITION_KEYS)
+        aside.select("file_name", "line_no", "layout", "campus_registered_code", "line", "bad_columns").write.mode("append").parquet(
+            f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def person_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person behind every student id of both layouts."""
+    routed = routed_lines(spark, tables_dir)
+    records = []
+    for name, layout in LAYOUTS.items():
+        raw = split_routed(routed.where(F.col("layout") == name), layout.raw_columns, [])
+        student = next(c for c in layout.typed_columns if c.name == "identification_number")
+        records.append(raw.selectExpr(f"{typed_sql(student.raw_name, student)} AS identification_number", "social_security_number"))
+    return person_index(records[0].unionByName(records[1]))
+
+
 # --- enrollment reporting ------------------------------------------------------------------
 
 def third_week_vs_end_of_term_job(spark: SparkSession, tables_dir: str) -> DataFrame:
