@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from lakeward.session import cut_lineage, stored
 
 BLOCK_BYTES = 16384
-MERGE_BYTES = 32 << 20  # distinct blocks that a worker holds before it passes them on
+MERGE_BYTES = 16 << 20  # blocks and their uses that a worker holds before it passes them on
+USE_BYTES = 300  # what one use takes, its digest included
 NAME_BUCKETS = 1 << 20  # distinct blocks are sorted within as many buckets
 ONE_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
@@ -62,7 +63,7 @@ def merged_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
                     if uses is None:
                         uses, size = held.setdefault(block, []), size + len(block) + 200
                     uses.append((row, pos, count, doc_id, digest) if pos == 0 else (row, pos, count, None, None))
-                    size += 100
+                    size += USE_BYTES
                 row += 1
                 if size >= MERGE_BYTES:
                     yield passed_on()

@@ -8,7 +8,6 @@ loss wins, so single wrong bits are corrected; a text for which the runner-up is
 from __future__ import annotations
 
 import random
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,6 @@ TRAINING_DOCS = 20_000
 CHUNK = 1 << 20
 CLEAR_GRAMS = 40  # trigrams after which a text's evidence counts in full
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: Upper-case ASCII letters become lower-case; all else in ASCII but letters becomes a space.
 LETTERS_ONLY = bytes(b if chr(b).isalpha() or b > 127 else 32 for b in range(256)).lower()
 
@@ -65,7 +63,7 @@ class LanguageModel:
 
         The language is None if the text has letters but no language was learned.
         """
-        if not text or not LETTER.search(text):
+        if not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, False
         if not self.languages:
             return None, 0.0, False

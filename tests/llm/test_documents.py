@@ -282,3 +282,8 @@ def test_real_notice_wording(spark):
     docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(notices)], "doc_id long, text string")
     found = {r.doc_id: {d.label for d in r.detections} for r in licenses.scan(docs).collect()}
     assert found == {i: labels for i, (_, labels) in enumerate(notices)}
+
+
+def test_only_letters_make_a_language():
+    model = language.LanguageModel([], np.ones((0, 1)), np.zeros((language.BUCKETS, 1)))
+    assert [model.predict(t)[0] for t in ("² ½ ① 12", "", None, "_", "² a", "漢")] == ["und"] * 4 + [None] * 2
