@@ -18,6 +18,8 @@ RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "
     ("<body><nav>Menu</nav><article><h1>Title</h1><p>One <b>t</b>wo<br>three</article><footer>F</footer>", "Title One two three"),
     ("<p>a < b<script>var t='</p>'</script><!-- x --><p class='ad'>Buy<p>rest <div clas", "a < b rest"),
     ("<div class=content>Body<form>Name</form><div id='comments'><p>Nice!</p></div></div>", "Body"),
+    ("<main class='has-sidebar'>All <section class=related-work>of it</section><div class='site-footer'>No</div></main>", "All of it"),
+    ("<article class='post comments-open'>Kept<title-card>Card</title-card> whole</article>", "Kept Card whole"),
     ("<article>Text<article class='comment'>Reply</article> more</article>", "Text more"),
 ])
 def test_main_text(source, text):
@@ -97,3 +99,11 @@ def test_pipeline_drops_rows_not_ids(spark, tmp_path):
         left = stored(stage(spark, left, str(tmp_path)), f"test-{name}")
     got = sorted((r.doc_id or 0, r.text.strip().lower()) for r in left.collect())
     assert got == sorted([(5, text(1)), (7, text(2)), (7, text(4)), (8, text(6)), (0, text(7))])
+
+
+def test_deep_nesting_takes_little_memory():
+    import tracemalloc
+    tracemalloc.start()
+    assert site_tree.main_text("<div>" * 60_000 + "deep" + "</div>" * 60_000) == "deep"
+    assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
