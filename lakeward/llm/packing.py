@@ -1,19 +1,20 @@
 """Pack tokenised documents into fixed-length training sequences without padding.
 
-Harmonic packing sorts lengths into classes by reciprocals of the capacity and fills each bin of a
-class with a fixed number of pieces. Here documents may be cut, so each is cut into pieces of
-exactly capacity, capacity/2, capacity/4, ... tokens, the binary digits of its length. A bin of
-class capacity/k then holds exactly k pieces and no padding. The few pieces left over in a class
-form shorter sequences whose lengths are powers of two.
-
-Every worker cuts and numbers its own pieces. One sum over the workers' counts lines the numberings
-up, after which a piece's sequence and offset follow by arithmetic: no token moves between workers.
+Harmonic packing sorts lengths into classes by reciprocals of the capacity: a document of over
+capacity/(k+1) and at most capacity/k tokens belongs to class k, whose sequences take exactly k of them.
+What is then still free in a sequence is filled with the beginning of the next document, so that only
+documents that close a sequence are cut, and those longer than one.
+
+Every worker fills sequences of its own. One sum over the workers' counts lines the numberings up: no
+token moves between workers. What a worker holds at its end goes into full sequences too, and the last
+tokens into a few shorter ones whose lengths are powers of two.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -24,26 +25,76 @@ from lakeward.llm.tokens import encoder
 from lakeward.session import stored
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
-          "worker int, rank long")
+          "worker int, nth long, offset long")
 
 
-def cut(n_tokens: int, capacity: int) -> Iterator[tuple[int, int]]:
-    """Start and length of each piece of a document: whole sequences first, then halves of halves."""
-    start, size = 0, capacity
-    while start < n_tokens:
-        if n_tokens - start >= size:
-            yield start, size
-            start += size
-        else:
-            size //= 2
+class Piece(NamedTuple):
+    """``length`` tokens of a document from ``start`` on; four bytes of ``ids`` each."""
+    doc_id: int | None
+    start: int
+    length: int
+    ids: bytes
+    doc_tokens: int
+
+    def part(self, start: int, length: int) -> Piece:
+        return self._replace(start=self.start + start, length=length, ids=self.ids[4 * start:4 * (start + length)])
+
+
+def fill(documents: Iterable[tuple[int | None, bytes]], capacity: int) -> Iterator[list[Piece]]:
+    """Deal ``documents`` (doc_id and ids) to sequences; yields the pieces of each in order.
+
+    At most one unfinished sequence of each class is held at a time.
+    """
+    classes: dict[int, list[Piece]] = defaultdict(list)
+    closing: list[Piece] = []  # has its number of documents, and still ``room`` for more tokens
+    room = 0
+    for doc_id, ids in documents:
+        whole = Piece(doc_id, 0, len(ids) // 4, ids, len(ids) // 4)
+        start = 0
+        while left := whole.length - start:
+            length = min(left, room or capacity)
+            piece = whole.part(start, length)
+            start += length
+            if room or length == capacity:
+                closing.append(piece)
+                room = room and room - length
+            else:
+                count = capacity // length
+                classes[count].append(piece)
+                if len(classes[count]) < count:
+                    continue
+                closing = classes.pop(count)
+                room = capacity - sum(p.length for p in closing)
+            if not room:
+                yield closing
+                closing = []
+    rest = closing + [piece for count in sorted(classes) for piece in classes[count]]
+    yield from concatenated(rest, capacity)
+
+
+def concatenated(pieces: list[Piece], capacity: int) -> Iterator[list[Piece]]:
+    """Sequences of ``pieces`` one after the other: full ones, then shorter ones of powers of two."""
+    total = sum(p.length for p in pieces)
+    shorter = [1 << digit for digit in reversed(range(capacity.bit_length())) if total % capacity >> digit & 1]
+    pieces = pieces[::-1]
+    for room in [capacity] * (total // capacity) + shorter:
+        sequence = []
+        while room:
+            piece = pieces.pop()
+            if piece.length > room:
+                pieces.append(piece.part(room, piece.length - room))
+                piece = piece.part(0, room)
+            sequence.append(piece)
+            room -= piece.length
+        yield sequence
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:
-    """Tokenise ``docs`` (doc_id, text) and cut each document into pieces.
+    """Tokenise ``docs`` (doc_id, text) and deal them to sequences.
 
     Returns one row per piece: doc_id, start, length, ids (little-endian unsigned 32-bit integers),
-    doc_tokens (with the end id), and the worker and rank that number the pieces of one length.
-    A null text counts as empty and has only the end id; documents that share a doc_id are packed
+    doc_tokens (with the end id), the worker, the place of the sequence among the worker's, and the offset
+    in it. A null text counts as empty and has only the end id; documents that share a doc_id are packed
     one by one. Other columns of ``docs`` are ignored.
     """
     if capacity < 1 or capacity & (capacity - 1):
@@ -51,66 +102,48 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     end = end_id.to_bytes(4, "little")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, worker, ranks = encoder(tokenizer_path).encode, TaskContext.get().partitionId(), Counter()
+        encode, worker = encoder(tokenizer_path).encode, TaskContext.get().partitionId()
         schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                             ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("worker", pa.int32()),
-                            ("rank", pa.int64())])
-        for batch in batches:
-            rows, held = [], 0
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or "") + end
-                for start, length in cut(len(ids) // 4, capacity):
-                    rows.append((doc_id, start, length, ids[4 * start:4 * (start + length)], len(ids) // 4,
-                                 worker, ranks[length]))
-                    ranks[length] += 1
-                held += len(ids)
-                if held > 1 << 24:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)],
-                                                     schema=schema)
-                    rows, held = [], 0
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)],
-                                                 schema=schema)
+                            ("nth", pa.int64()), ("offset", pa.int64())])
+        as_batch = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+        documents = ((doc_id, encode(text.as_py() or "") + end) for batch in batches
+                     for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)))
+        rows, held = [], 0
+        for nth, sequence in enumerate(fill(documents, capacity)):
+            offset = 0
+            for piece in sequence:
+                rows.append((*piece, worker, nth, offset))
+                offset += piece.length
+            held += offset
+            if held > 1 << 22:
+                yield as_batch(rows)
+                rows, held = [], 0
+        if rows:
+            yield as_batch(rows)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pieces, PIECES)
 
 
-def assign_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """Give each piece its sequence_id and its offset there.
+def assign_sequences(pieces: DataFrame) -> DataFrame:
+    """Give each piece its sequence_id.
 
-    ``pieces`` comes from ``token_pieces``, with any columns added or left out besides length, worker
-    and rank. It is stored once, since the ranks hold only for one run of the tokeniser.
+    ``pieces`` comes from ``token_pieces``, with any columns added or left out besides worker and nth. It
+    is stored once, since the numbers hold only for one run of the tokeniser.
     """
     pieces = stored(pieces, "token-pieces")
-    before = Window.partitionBy("length").orderBy("worker").rowsBetween(Window.unboundedPreceding, -1)
-    counts = (pieces.groupBy("length", "worker").agg(F.count("*").alias("n"))
-              .withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))))
-    # One row per length, of which there are at most log2(capacity) + 1.
-    classes = (counts.groupBy("length").agg(F.sum("n").alias("total"))
-               .withColumn("per_bin", F.expr(f"{capacity} div length"))
-               .withColumn("full", F.expr("total div per_bin"))
-               .withColumn("left_over", F.expr("total % per_bin"))
-               .withColumn("first_id", F.coalesce(F.sum(F.expr("full + bit_count(left_over)")).over(
-                   Window.orderBy(F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    # One row per worker.
+    before = Window.orderBy("worker").rowsBetween(Window.unboundedPreceding, -1)
+    workers = (pieces.groupBy("worker").agg((F.max("nth") + 1).alias("n"))
+               .select("worker", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
     # Stored, so that the join knows its size: the pieces stay in place as long as it is small.
-    numbers = stored(counts.join(classes, "length").drop("n", "total"), "piece-numbers")
-    # `slot` counts within the bins that are full, or within the pieces left over. Those are dealt to
-    # blocks by the binary digits of their number; `digit` is the block's, the highest in which the
-    # slot and that number differ.
-    return (pieces.join(numbers, ["length", "worker"])
-            .withColumn("nth", F.expr("before + rank"))
-            .withColumn("slot", F.expr("nth - full * per_bin"))
-            .withColumn("digit", F.expr("length(bin(slot ^ left_over))"))
-            .withColumn("sequence_id", F.expr(
-                "first_id + if(slot < 0, nth div per_bin, full + bit_count(shiftright(left_over, digit)))"))
-            .withColumn("offset", F.expr(
-                "length * if(slot < 0, nth % per_bin, slot - shiftleft(shiftright(left_over, digit), digit))"))
-            .drop("worker", "rank", "before", "per_bin", "full", "left_over", "first_id", "nth", "slot", "digit"))
+    return (pieces.join(stored(workers, "sequence-numbers"), "worker")
+            .withColumn("sequence_id", F.expr("before + nth")).drop("worker", "nth", "before"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:
     """Tokenise and pack ``docs``; see ``token_pieces`` and ``assign_sequences``. Keeps the ids."""
-    return assign_sequences(token_pieces(docs, tokenizer_path, capacity, end_id), capacity)
+    return assign_sequences(token_pieces(docs, tokenizer_path, capacity, end_id))
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -75,6 +76,22 @@ def test_packed_pieces_rebuild_documents_without_gaps(spark, odd):
         packing.token_pieces(odd, path, capacity=100)
 
 
+def test_packing_cuts_few_documents():
+    """Sequences are full but for the last few, and documents that fit in one are mostly whole."""
+    pick = random.Random(7)
+    for lengths in ([pick.randint(1, 900) for _ in range(3000)], [683] * 100, [1] * 5000, [5000, 2048, 2047, 1], [], [100_000]):
+        docs = [(i, bytes(pick.randrange(256) for _ in range(4)) * n) for i, n in enumerate(lengths)]
+        found = list(packing.fill(iter(docs), 2048))
+        sizes = [sum(p.length for p in sequence) for sequence in found]
+        assert all(n == 2048 for n in sizes[:-11]) and all(n & (n - 1) == 0 for n in sizes) and sum(sizes) == sum(lengths)
+        pieces = defaultdict(list)
+        for p in itertools.chain(*found):
+            pieces[p.doc_id].append((p.start, p.ids))
+            assert len(p.ids) == 4 * p.length
+        assert all(b"".join(ids for _, ids in sorted(pieces[i])) == ids for i, ids in docs)
+        assert sum(len(own) for own in pieces.values()) <= len(docs) + len(found)
+
+
 def test_packing_report_stores_the_ids(spark, odd, tmp_path, monkeypatch):
     path, kept = tokenizer_path("word_bpe_49k.json"), {}
     odd.write.parquet(str(tmp_path / "documents.parquet"))
