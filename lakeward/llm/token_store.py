@@ -3,7 +3,8 @@
 Each shard holds a run of whole documents in ascending doc_id order. Re-Pair compression replaces
 frequent pairs of neighbouring ids by new symbols, again and again; the shard keeps one rule per new
 symbol and the number of ids that it expands to. No pair spans two documents, and the shard keeps
-where each document's symbols begin, so that a reader expands only the documents it wants.
+where each document's symbols end. So ``read_parts`` finds the symbols of any stretch of a document by
+adding up numbers, and expands only those.
 
 The shards are the rows of a Parquet table, so any store that Spark writes to can hold them, and a
 lost executor's shards are written again by Spark's own commit protocol.
@@ -27,9 +28,10 @@ ROUNDS = 6
 LEAST_COUNT = 24
 # worker, shard: position in the corpus. n_tokens: ids of all its documents. doc_ids: int64 each, with
 # `no_id` holding the positions of null ids. ends: uint32, where each document's symbols end.
-# rules: two uint32 for each new symbol, which are numbered from first_symbol. symbols: uint32.
+# rules: two uint32 for each new symbol, which are numbered from first_symbol; sizes: uint32, the ids that
+# each expands to. symbols: uint32.
 SHARDS = ("worker int, shard int, n_tokens long, doc_ids array<long>, ends binary, first_symbol long, "
-          "rules binary, symbols binary")
+          "rules binary, sizes binary, symbols binary")
 
 
 def repair(ids: np.ndarray, last: np.ndarray, rounds: int = ROUNDS,
@@ -77,6 +79,32 @@ def repair(ids: np.ndarray, last: np.ndarray, rounds: int = ROUNDS,
     return ids, last, table.astype("<u4"), first
 
 
+def rule_sizes(rules: np.ndarray, first: int) -> np.ndarray:
+    """How many ids each rule's symbol expands to."""
+    sizes: list[int] = []
+    for pair in rules.tolist():
+        sizes.append(sum(sizes[s - first] if s >= first else 1 for s in pair))
+    return np.array(sizes, "<u4")
+
+
+def stretch(symbols: np.ndarray, first: int, rules: np.ndarray, sizes: np.ndarray, start: int, end: int) -> np.ndarray:
+    """The ids from ``start`` to ``end`` of those that ``symbols`` stand for; expands no symbol outside."""
+    while True:
+        new = symbols >= first
+        lengths = np.ones(len(symbols), np.int64)
+        lengths[new] = sizes[symbols[new] - first]
+        ends = np.cumsum(lengths)
+        low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends - lengths, end, "left")
+        before = int(ends[low] - lengths[low]) if low < high else 0
+        symbols, new, start, end = symbols[low:high], new[low:high], start - before, end - before
+        if not new.any():
+            return symbols
+        wider = np.repeat(symbols, 1 + new)
+        at = (np.cumsum(1 + new) - 2)[new]
+        wider[at], wider[at + 1] = rules[symbols[new] - first].T
+        symbols = wider
+
+
 def expansions(rules: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids that each rule stands for, joined, and where each begins (with the end of all)."""
     parts: list[np.ndarray] = []
@@ -123,12 +151,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
             symbols, last, rules, first = repair(ids, last)
             ends = (np.flatnonzero(last) + 1).astype("<u4")
             row = {"worker": worker, "shard": shard, "n_tokens": len(ids), "doc_ids": doc_ids,
-                   "ends": ends.tobytes(), "first_symbol": first, "rules": rules.tobytes(),
+                   "ends": ends.tobytes(), "first_symbol": first, "rules": rules.tobytes(), "sizes": rule_sizes(rules, first).tobytes(),
                    "symbols": symbols.astype("<u4").tobytes()}
             return pa.RecordBatch.from_pylist([row], schema=pa.schema([
                 ("worker", pa.int32()), ("shard", pa.int32()), ("n_tokens", pa.int64()),
                 ("doc_ids", pa.list_(pa.int64())), ("ends", pa.binary()), ("first_symbol", pa.int64()),
-                ("rules", pa.binary()), ("symbols", pa.binary())]))
+                ("rules", pa.binary()), ("sizes", pa.binary()), ("symbols", pa.binary())]))
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -142,7 +170,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
             yield closed()
 
     (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+     # The hash deals rows without a doc_id, or with the same one, to several tasks.
+     .repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id")
      .mapInArrow(shards, SHARDS).write.option("compression", "zstd").parquet(path))
 
 
@@ -177,3 +206,37 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return (shards.join(places, ["worker", "shard"])
             .select("start", "doc_ids", "ends", "first_symbol", "rules", "symbols")
             .mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary"))
+
+
+def read_parts(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
+    """Read chosen documents of a token store, or stretches of them.
+
+    ``wanted`` has the columns doc_id, first and n_tokens: how many ids to read, from which place in the
+    document on. A null ``first`` stands for the beginning, a null ``n_tokens`` for all that follows. Returns
+    doc_id, first and ids for each different row and document: none where the store lacks the doc_id, and no
+    ids beyond a document's end. Only shards that hold a wanted document are opened, and only the symbols
+    of the stretch are expanded.
+    """
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                rules, sizes, ends, symbols = (np.frombuffer(row[k], "<u4") for k in ("rules", "sizes", "ends", "symbols"))
+                found = []
+                for part in row["parts"]:
+                    own = symbols[ends[part["place"] - 1] if part["place"] else 0:ends[part["place"]]]
+                    end = 1 << 62 if part["n_tokens"] is None else part["first"] + max(part["n_tokens"], 0)
+                    ids = stretch(own, row["first_symbol"], rules.reshape(-1, 2), sizes, part["first"], end)
+                    found.append((part["doc_id"], part["first"], ids.tobytes()))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.binary()))],
+                                                 names=["doc_id", "first", "ids"])
+
+    shards = spark.read.schema(SHARDS).parquet(path)
+    places = shards.select("worker", "shard", F.posexplode("doc_ids").alias("place", "doc_id"))
+    wanted = wanted.select(F.col("doc_id").cast("long"), F.greatest(F.col("first").cast("long"), F.lit(0)).alias("first"),
+                           F.col("n_tokens").cast("long"))
+    # Distinct, so that a shard's list is bounded by the stretches that its documents have.
+    chosen = (places.join(wanted.distinct(), "doc_id").groupBy("worker", "shard")
+              .agg(F.collect_list(F.struct("place", "doc_id", "first", "n_tokens")).alias("parts")))
+    return (shards.join(stored(chosen, "wanted-parts"), ["worker", "shard"])
+            .select("ends", "first_symbol", "rules", "sizes", "symbols", "parts")
+            .mapInArrow(parts, "doc_id long, first long, ids binary"))

@@ -112,6 +112,27 @@ def test_token_store_round_trip(spark, odd):
     assert [r.doc_id for r in rows if r.doc_id is not None] == sorted(i for i, *_ in ODD if i is not None)
 
 
+def test_reading_chosen_documents_expands_only_them(spark, odd):
+    path, folder = tokenizer_path("byte_bpe_50k.json"), run_dir(spark, "test-tokens")
+    token_store.write_tokens(odd, folder, path, shard_tokens=1000)
+    encode = tokens.PieceEncoder(path).encode
+    whole = {i: encode(t or "") + bytes(4) for i, t, *_ in ODD}
+    asked = [(1, None, None), (4, 1, 2), (8, 70_001, 5), (8, 70_001, 5), (9, 79_990, 10**9), (9, 10**9, 3), (10, 2, 0), (77, 0, 1), (None, 0, 1)]
+    found = token_store.read_parts(spark, folder, spark.createDataFrame(asked, "doc_id long, first long, n_tokens long")).collect()
+    want = {(i, a or 0, whole[i][4 * (a or 0):][:len(whole[i]) if n is None else 4 * n]) for i, a, n in asked if i in whole and i}
+    assert {tuple(r) for r in found} == want and len(found) == len(want)
+
+
+def test_stretches_match_the_whole_expansion():
+    pick = np.random.default_rng(8)
+    ids = pick.integers(0, 3, 3000).astype("<u4")
+    symbols, _, rules, first = token_store.repair(ids, np.arange(3000) == 2999, least=4)
+    sizes = token_store.rule_sizes(rules, first)
+    assert len(rules) and (sizes == np.diff(token_store.expansions(rules, first)[1])).all()
+    for start, end in [(0, 3000), (0, 0), (2999, 4000), (5000, 6000), *np.sort(pick.integers(0, 3000, (200, 2))).tolist()]:
+        assert (token_store.stretch(symbols, first, rules, sizes, start, end) == ids[start:end]).all()
+
+
 def test_repair_expands_to_its_input():
     pick = np.random.default_rng(2)
     for n, kinds in ((1, 1), (50, 1), (5000, 3), (20_000, 40)):
