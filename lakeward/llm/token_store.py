@@ -24,8 +24,7 @@ from lakeward.llm.tokens import encoder
 from lakeward.session import stored
 
 SHARD_TOKENS = 500_000  # a shard is closed once it holds as many; its last document is kept whole
-ROUNDS = 6
-LEAST_COUNT = 24
+LEAST_COUNT = 12  # a rule for a rarer pair takes more room in a compressed file than it saves
 # worker, shard: position in the corpus. n_tokens: ids of all its documents. doc_ids: int64 each, with
 # `no_id` holding the positions of null ids. ends: uint32, where each document's symbols end.
 # rules: two uint32 for each new symbol, which are numbered from first_symbol; sizes: uint32, the ids that
@@ -34,19 +33,18 @@ SHARDS = ("worker int, shard int, n_tokens long, doc_ids array<long>, ends binar
           "rules binary, sizes binary, symbols binary")
 
 
-def repair(ids: np.ndarray, last: np.ndarray, rounds: int = ROUNDS,
-           least: int = LEAST_COUNT) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+def repair(ids: np.ndarray, last: np.ndarray, least: int = LEAST_COUNT) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Compress ``ids``; ``last`` marks the final id of each document, which joins no pair.
 
-    Each round replaces every pair that occurs at least ``least`` times, most frequent first where
-    pairs overlap in their counts' order of position. Returns symbols, their ``last`` marks, rules
+    Each round replaces every pair that occurs at least ``least`` times, the first of two that overlap,
+    until no such pair is left. Returns symbols, their ``last`` marks, rules
     (left, right) and the first new symbol.
     """
     first = int(ids.max(initial=0)) + 1
     rules: list[np.ndarray] = []
     free = first
     newest = 0  # pairs of older symbols were counted in the round before
-    for _ in range(rounds):
+    while True:
         place = np.flatnonzero(~(last[:-1] | last[1:]) & ((ids[:-1] >= newest) | (ids[1:] >= newest)))
         keys = (ids[place].astype(np.uint64) << np.uint64(32)) | ids[place + 1]
         ordered = np.sort(keys)
