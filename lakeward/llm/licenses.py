@@ -6,12 +6,15 @@ then SPDX identifiers, notices that name a licence, bare names, short names and
 A detection that lies inside another of a better rule is dropped, so "GNU Lesser General Public
 License" is not also reported as the GNU General Public License.
 
-Everything is a Spark SQL expression on the document's own row: no text is moved or repeated.
+Everything is a Spark SQL expression on the document's own row: no text is moved. Long texts are read in
+blocks of words, with some of the neighbours' around them, so that the time grows with the text alone,
+however many notices it holds.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +24,9 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ANY_CASE_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+BLOCK_WORDS = 400
+MARGIN_WORDS = 40  # of the blocks before and after; no detection may be longer
+
 #: Phrases that are always counted, wherever their words follow each other, with their labels.
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -123,8 +129,10 @@ SPDX = {
     "cc-by-nc": ["cc by nc 4 0", "cc by nc 3 0"], "cc-by-nd": ["cc by nd 4 0", "cc by nd 3 0"],
     "cc-by-sa": ["cc by sa 4 0", "cc by sa 3 0"], "cc-by": ["cc by 4 0", "cc by 3 0"],
 }
-#: An identifier stands after the tag, or after "or" or "and" in the expression there.
-AFTER_TAG = "(?<=spdx license identifier |spdx license identifier [0-9a-z ]{1,80} (?:or|and) )"
+SPDX_TAG = "spdx license identifier"
+#: An identifier stands after the tag, or after other identifiers of the expression there.
+OTHERS = f"(?:(?:{'|'.join(name for names in SPDX.values() for name in names)}) (?:or|and) )?"
+AFTER_TAG = f"(?<={SPDX_TAG} {OTHERS * 3})"
 #: Short names: label, keyword, and the words.
 SHORT = [
     ("agpl", "agplv3", "agplv3(?: 0)?"), ("agpl", "agpl", "agpl V"),
@@ -154,7 +162,7 @@ class Rule:
 def signature_rules() -> list[Rule]:
     """All rules in order of priority."""
     rules = [Rule(label, keyword, pattern, 1.0) for label, keyword, pattern in TEXTS]
-    rules += [Rule(label, name, AFTER_TAG + name, 1.0) for label, names in SPDX.items() for name in names]
+    rules += [Rule(label, SPDX_TAG, f"(?={name} ){AFTER_TAG}{name}", 1.0) for label, names in SPDX.items() for name in names]
     rules += [Rule(label, keyword, before + name.replace(" V", VERSION) + after, score)
               for before, after, score in NOTICES for label, keyword, name in NAMES]
     rules += [Rule(label, keyword, name.replace(" V", VERSION), 0.6) for label, keyword, name in SHORT]
@@ -173,20 +181,34 @@ def spaces(text: str) -> str:
 
 
 def places(pattern: str) -> str:
-    """SQL for the first and last word of every match of ``pattern`` in ``words``, counted from 0."""
+    """SQL for the first and last word of every match of ``pattern`` in the block ``b``."""
     whole = f"concat('(?<= )(?:', {pattern}, ')(?= )')"
-    return (f"aggregate(zip_with(split(words, {whole}), regexp_extract_all(words, {whole}, 0),"
+    return (f"aggregate(zip_with(split(b.words, {whole}), regexp_extract_all(b.words, {whole}, 0),"
             " (before, found) -> named_struct('before', before, 'found', found)),"
-            " named_struct('at', -1, 'all', cast(array() as array<struct<first:int, last:int>>)),"
+            " named_struct('at', b.at - 1, 'all', cast(array() as array<struct<first:int, last:int>>)),"
             " (sum, x) -> if(x.found is null, sum, named_struct("
             f"'at', sum.at + {spaces('x.before')} + {spaces('x.found')},"
             f" 'all', array_append(sum.all, named_struct('first', sum.at + {spaces('x.before')},"
             f" 'last', sum.at + {spaces('x.before')} + {spaces('x.found')})))), sum -> sum.all)")
 
 
+def blocks(parts: str) -> str:
+    """SQL for the blocks of a text whose words are in ``parts``, BLOCK_WORDS each.
+
+    ``words`` has the margins too, ``at`` is the place of its first word in the text; a match belongs to the
+    block if it begins from ``low`` on and before ``high``.
+    """
+    before = f"concat(' ', substring_index({parts}[i - 1], ' ', -{MARGIN_WORDS}))"
+    after = f"substring_index({parts}[i + 1], ' ', {MARGIN_WORDS + 1})"
+    return (f"transform({parts}, (part, i) -> named_struct("
+            f"'words', concat(if(i = 0, '', {before}), part, if(i + 1 = size({parts}), '', {after}), ' '),"
+            f" 'at', if(i = 0, 0, i * {BLOCK_WORDS} - {MARGIN_WORDS}), 'low', i * {BLOCK_WORDS}, 'high', (i + 1) * {BLOCK_WORDS}))")
+
+
 def rule_table(rules: list[Rule]) -> Column:
-    return F.array(*[F.struct(F.lit(i).alias("rank"), F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
-                              F.lit(r.pattern).alias("pattern"), F.lit(r.score).alias("score")) for i, r in enumerate(rules)])
+    """The rules with their ranks as one constant."""
+    rows = [{"rank": i, **asdict(rule)} for i, rule in enumerate(rules)]
+    return F.from_json(F.lit(json.dumps(rows)), "array<struct<rank:int,label:string,keyword:string,pattern:string,score:double>>")
 
 
 def scan(docs: DataFrame, rules: list[Rule] | None = None, base: dict[str, str] | None = None) -> DataFrame:
@@ -208,13 +230,18 @@ def scan(docs: DataFrame, rules: list[Rule] | None = None, base: dict[str, str]
                      F.when(F.col("text").rlike(gate), F.concat(F.lit(" "), F.regexp_replace(small, GAP, " "), F.lit(" ")))
                      .alias("words"))
              .withColumn("words", F.regexp_replace("words", "^ +", " ")))
-    own = F.concat(*[F.expr(f"transform({places(repr(phrase))}, x -> named_struct('label', '{label}', 'first', x.first, 'last', x.last))")
-                     for phrase, label in base.items()])
-    every = F.expr("flatten(transform(filter(rules, r -> contains(words, concat(' ', r.keyword, ' '))), r -> transform("
-                   + places("r.pattern") + ", x -> named_struct('rank', r.rank, 'label', r.label, 'first', x.first, 'last', x.last, 'score', r.score))))")
-    best = ("filter(every, x -> not exists(every, y -> y.first <= x.first and x.last <= y.last and y.rank < x.rank))")
-    none = lambda kind: F.expr(f"cast(array() as array<struct<{kind}>>)")
+    own = ", ".join(f"transform({places(repr(phrase))}, x -> named_struct('label', '{label}', 'first', x.first, 'last', x.last))"
+                    for phrase, label in base.items())
+    every = ("flatten(transform(filter(rules, r -> contains(b.words, concat(' ', r.keyword, ' '))), r -> transform("
+             + places("r.pattern") + ", x -> named_struct('rank', r.rank, 'label', r.label, 'first', x.first, 'last', x.last, 'score', r.score))))")
+    inside = "x.first >= b.low and x.first < b.high"
+    best = f"{inside} and not exists(b.every, y -> y.first <= x.first and x.last <= y.last and y.rank < x.rank)"
+    merged = lambda kept, kind: F.coalesce(F.expr(f"flatten(transform(blocks, b -> {kept}))"), F.expr(f"cast(array() as array<struct<{kind}>>)"))
     return (found.withColumn("rules", rule_table(rules))
-            .withColumn("base", F.when(F.col("words").isNull(), none("label:string,first:int,last:int")).otherwise(own))
-            .withColumn("every", F.when(F.col("words").isNull(), none("rank:int,label:string,first:int,last:int,score:double")).otherwise(every))
-            .select("doc_id", "n_words", "base", F.expr(best).alias("detections")))
+            .withColumn("parts", F.regexp_extract_all("words", F.lit(f"(?: [^ ]++){{1,{BLOCK_WORDS}}}+"), F.lit(0)))
+            .withColumn("blocks", F.expr(blocks("parts")))
+            .withColumn("blocks", F.expr(f"transform(blocks, b -> named_struct('low', b.low, 'high', b.high, 'every', {every},"
+                                         f" 'base', concat({own})))"))
+            .select("doc_id", "n_words", merged(f"filter(b.base, x -> {inside})", "label:string,first:int,last:int").alias("base"),
+                    F.array_sort(merged(f"filter(b.every, x -> {best})", "rank:int,label:string,first:int,last:int,score:double"))
+                    .alias("detections")))

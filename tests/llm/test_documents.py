@@ -307,10 +307,33 @@ def test_licence_notices(spark, odd):
     assert licenses.scan(odd).count() == len(ODD) and len(licenses.signature_rules()) > 200
 
 
+def test_base_phrases_match_brute_force(spark):
+    """Places of the general phrases in texts of several blocks, across their borders too."""
+    pick = random.Random(9)
+    parts = ["cc", "by", "CC-BY", "general", "public", "license", "General Public\nLicense", "all", "rights", "reserved", "é", "x1", "mit license"]
+    texts = [" ".join(pick.choice(parts) for _ in range(n)) for n in (1, 5, 399, 400, 401, 900, 3000) for _ in range(4)] + [
+        "y " * i + "all rights reserved" for i in range(395, 403)]
+    want = []
+    for text in texts:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        want.append((len(words), sorted((label, i, i + len(phrase.split()) - 1) for phrase, label in licenses.BASE.items()
+                                        for i in range(len(words)) if words[i:i + len(phrase.split())] == phrase.split())))
+    rows = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, sorted(tuple(b) for b in r.base)) for r in rows} == dict(enumerate(want))
+
+
+def test_texts_with_thousands_of_notices(spark):
+    docs = spark.createDataFrame([(1, "MIT License\n" * 16_000), (2, "")], "doc_id long, text string")
+    rows = licenses.scan(docs).orderBy("doc_id").collect()
+    assert [(d.label, d.first, d.last) for d in rows[0].detections if d.label == "mit"] == [("mit", 2 * i, 2 * i + 1) for i in range(16_000)]
+    assert licenses.scan(docs.limit(0)).isEmpty()
+
+
 def test_real_notice_wording(spark):
     notices = [
         ("// SPDX-License-Identifier: MIT", {"mit"}), ("# SPDX-License-Identifier: Apache-2.0", {"apache"}),
         ("/* SPDX-License-Identifier: GPL-3.0-only */", {"gpl"}), ("SPDX-License-Identifier: (MIT OR Apache-2.0)", {"mit", "apache"}),
+        ("SPDX-License-Identifier: ISC. Written with care and mit Liebe", {"isc"}),
         ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation"
          " files (the \"Software\"), to deal", {"mit"}),
         ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that", {"bsd"}),
