@@ -63,9 +63,17 @@ def one_of_each(docs: DataFrame, groups: DataFrame, name: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no identifiable language: their text is null or has no letter."""
+    """Drop documents in no identifiable language: their text is null or has no letter.
+
+    Where ``lang`` is null, it becomes the predicted language unless another one is nearly as likely.
+    """
     docs = numbered(docs)
-    found = language.identify(by_row(docs), language.fit(by_row(docs)))
+    found = stored(language.identify(by_row(docs), language.fit(by_row(docs))), "languages")
+    clear = found.where((F.col("lang_pred") != language.UNKNOWN) & ~F.col("ambiguous"))
+    missing = docs.where("lang is null").select(F.col("row_id").alias("doc_id"))
+    filled = stored(clear.join(missing, "doc_id", "left_semi")
+                    .select(F.col("doc_id").alias("row_id"), F.col("lang_pred").alias("_predicted")), "filled-languages")
+    docs = docs.join(filled, "row_id", "left").withColumn("lang", F.coalesce("lang", "_predicted")).drop("_predicted")
     return without(docs, found.where(F.col("lang_pred") == language.UNKNOWN), "unknown-language")
 
 
