@@ -78,6 +78,7 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         left = stage(spark, left, str(tmp_path))
         assert sorted(left.columns) == sorted(docs.columns)
+    assert {r.lang for r in left.collect()} == {"en"}  # also where it was not given
     ids = [r.doc_id for r in left.collect()]
     # 11 is a near copy of 2: one more word may still move its fingerprint further than the distance allows.
     assert sorted(i or 0 for i in ids if i != 11) == [0, *range(1, 9)]
