@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeward.operators.policy import (GRANT_COLUMNS, GRANT_KEY, REVOKE, REVOKE_OPTION, canonical_terms, grant_events,
                                        location_resource, replay_grants, tag_resource, with_principals)
+from lakeward.session import multiplied
 
 KINDS = ["TAG", "FILTER", "TABLE", "LOCATION", "TAG_MANAGEMENT"]
 _REPLAY = ["seq", "op", "principal_id", "role", "grant_kind", "resource", "permissions",
@@ -53,8 +54,8 @@ def _name_anchors(specs: DataFrame) -> DataFrame:
     anchors = F.concat(
         F.transform(cuts, lambda i: F.struct(F.lit("P").alias("_kind"), F.left(F.col("_t"), i).alias("_anchor"))),
         F.transform(cuts, lambda i: F.struct(F.lit("S").alias("_kind"), F.right(F.col("_t"), i).alias("_anchor"))))
-    return t.select("db", "_t", F.explode(F.array_distinct(anchors)).alias("_a")).select(
-        "db", "_t", "_a._kind", "_a._anchor")
+    return multiplied(t.select("db", "_t", F.explode(F.array_distinct(anchors)).alias("_a")).select(
+        "db", "_t", "_a._kind", "_a._anchor"))
 
 
 def table_targets(c: DataFrame, specs: DataFrame) -> DataFrame:
