@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.session import multiplied
+
 # --- tags ----------------------------------------------------------------------------------
 
 
@@ -83,10 +85,10 @@ def assign_tag_rejects(changes: DataFrame, tags: DataFrame) -> DataFrame:
 
 def declared_columns(specs: DataFrame) -> DataFrame:
     """One row per declared data column: db, table_name, column_name, position (0-based)."""
-    return (specs.dropDuplicates(["db", "table_name"])
-            .select("db", "table_name", "table_type", F.posexplode("columns").alias("position", "c"))
-            .select("db", "table_name", "table_type", F.col("c.name").alias("column_name"),
-                    F.col("position").cast("int").alias("position")))
+    return multiplied(specs.dropDuplicates(["db", "table_name"])
+                      .select("db", "table_name", "table_type", F.posexplode("columns").alias("position", "c"))
+                      .select("db", "table_name", "table_type", F.col("c.name").alias("column_name"),
+                              F.col("position").cast("int").alias("position")))
 
 
 def effective_tags(specs: DataFrame, assignments: DataFrame) -> DataFrame:
