@@ -56,6 +56,7 @@ def broadcast_multiplied(plan: str) -> list[str]:
 @pytest.mark.parametrize("job", [
     "current_grants",
     "effective_tags",
+    "export_permissions",
 ])
 def test_multiplied_rows_are_not_broadcast(spark, tables, monkeypatch, job):
     plans = []
