@@ -57,6 +57,7 @@ def broadcast_multiplied(plan: str) -> list[str]:
     "current_grants",
     "effective_tags",
     "export_permissions",
+    "grant_by_table",
 ])
 def test_multiplied_rows_are_not_broadcast(spark, tables, monkeypatch, job):
     plans = []
