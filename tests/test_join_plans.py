@@ -58,6 +58,7 @@ def broadcast_multiplied(plan: str) -> list[str]:
     "effective_tags",
     "export_permissions",
     "grant_by_table",
+    "grant_history",
 ])
 def test_multiplied_rows_are_not_broadcast(spark, tables, monkeypatch, job):
     plans = []
