@@ -59,6 +59,7 @@ def broadcast_multiplied(plan: str) -> list[str]:
     "export_permissions",
     "grant_by_table",
     "grant_history",
+    "grant_rejects",
 ])
 def test_multiplied_rows_are_not_broadcast(spark, tables, monkeypatch, job):
     plans = []
