@@ -60,6 +60,7 @@ def broadcast_multiplied(plan: str) -> list[str]:
     "grant_by_table",
     "grant_history",
     "grant_rejects",
+    "tag_coverage",
 ])
 def test_multiplied_rows_are_not_broadcast(spark, tables, monkeypatch, job):
     plans = []
