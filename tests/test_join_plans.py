@@ -61,6 +61,7 @@ def broadcast_multiplied(plan: str) -> list[str]:
     "grant_history",
     "grant_rejects",
     "tag_coverage",
+    "untagged_columns",
 ])
 def test_multiplied_rows_are_not_broadcast(spark, tables, monkeypatch, job):
     plans = []
