@@ -62,6 +62,7 @@ def broadcast_multiplied(plan: str) -> list[str]:
     "grant_rejects",
     "tag_coverage",
     "untagged_columns",
+    "permissions_by_type",
 ])
 def test_multiplied_rows_are_not_broadcast(spark, tables, monkeypatch, job):
     plans = []
