@@ -48,6 +48,18 @@ def test_articles_stay_whole_and_copies_count_once(spark):
     assert texts[2050] == "Part 3 Same Page 3 has a long text of its own, number 3."  # four pages are too few to tell
 
 
+def test_presentation_counts_as_well_as_contents(spark):
+    """A branch with the same words everywhere is no template's if each page builds it of other elements."""
+    marks = ["<b>Open</b> <i>today</i>", "<i>Open</i> <b>today</b>", "<em>Open</em> today", "Open <u>today</u>"]
+    page = "<body><div class=x1>{1}</div><div class=x2>Same</div><div class=x3>Page {0} has a long text of its own, number {0}.</div></body>"
+    rows = [(i, "http://a.example/", page.format(i, marks[i % 4])) for i in range(8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    tree = {r.path.rsplit(".", 1)[-1]: (r.pages, r.content, r.presentation, r.importance) for r in site_tree.style_tree(pages).collect()}
+    assert tree == {"x1": (8, 0, 2, 2), "x2": (8, 0, 0, 0), "x3": (8, 3, 0, 3)}
+    texts = {r.page_id: r.text for r in site_tree.extract(pages).collect()}
+    assert texts[5] == "Open today Page 5 has a long text of its own, number 5."
+
+
 def test_url_verdicts(spark):
     rows = [(1, "HTTPS://WWW.Example.ORG/es/5?q", "x"), (2, "http://example.org/en/17#t", "x"), (3, "http://example.org/en/27", "x"),
             (4, "http://notorg/x", "x"), (5, None, "x"), (6, "no host", "x"), (7, "http://b.org", "x"), (7, "http://b.org", "x")]
