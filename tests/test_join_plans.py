@@ -7,7 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lakeward.operators.grants import targeted_changes
+from lakeward.operators.policy import define_cell_filters
 from lakeward.plans import governance
+from lakeward.streaming.policy import grant_change_schema
 
 TAG_TERMS = "array<struct<key:string,values:array<string>>>"
 TABLES = {  # made-up rows
@@ -75,3 +78,10 @@ def test_multiplied_rows_are_not_broadcast(spark, tables, monkeypatch, job):
     assert found.count() > 0
     assert any(re.search(r"Generate .*(\bcolumns#|sequence\()", p) for p in plans)
     assert [x for p in plans for x in broadcast_multiplied(p)] == []
+
+
+def test_streamed_changes_are_not_joined_with_broadcast_names(spark, tables):
+    read = lambda name: spark.read.parquet(f"{tables}/{name}.parquet")
+    changes = spark.readStream.schema(grant_change_schema()).parquet(f"{tables}/grant_changes.parquet")
+    found = targeted_changes(changes, read("principals"), define_cell_filters(read("filter_changes")), read("table_specs"), "dev")
+    assert "strategy=merge" in found._jdf.queryExecution().analyzed().toString()
