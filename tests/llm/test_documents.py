@@ -348,3 +348,15 @@ def test_real_notice_wording(spark):
 def test_only_letters_make_a_language():
     model = language.LanguageModel([], np.ones((0, 1)), np.zeros((language.BUCKETS, 1)))
     assert [model.predict(t)[0] for t in ("² ½ ① 12", "", None, "_", "² a", "漢")] == ["und"] * 4 + [None] * 2
+
+
+def test_encoder_keeps_frequent_words_in_bounded_memory():
+    encode = tokens.PieceEncoder(tokenizer_path("byte_bpe_50k.json"), remember=100)
+    asked = []
+    word = encode._word
+    encode._word = lambda *a: asked.append(a[0]) or word(*a)
+    letters = "abcdefghij"
+    for i in range(1000):  # made-up words
+        encode.encode(f"the often w{letters[i // 100]}{letters[i // 10 % 10]}{letters[i % 10]}")
+        assert len(encode) + len(encode.before_last) <= 210
+    assert asked.count("often") == 1
