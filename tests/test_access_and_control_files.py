@@ -197,3 +197,15 @@ def test_cohorts_and_histories(spark):
     assert tuple(got["a"])[1:] == (3, "2020", "1", "2022", "1", ["01", "02", "03"], ["W", "X"], Decimal("9.5"),
                                    Decimal("12.0"), Decimal("4.0"), 3.0)
     assert tuple(got["d"])[7:] == ([], None, None, Decimal("0.0"), None) and set(got) == {"a", "b", "c", "d"}
+
+
+def test_tags_that_no_grant_names_make_no_tag_sets(spark):
+    terms = "struct<db:string,table_name:string,filter_name:string,terms:array<struct<key:string,values:array<string>>>>"
+    held = spark.createDataFrame(  # made-up rows
+        [(1, "TAG", "zone=a", "SELECT", False, (None, None, None, [("zone", ["a"])]))],
+        f"principal_id long, grant_kind string, resource string, permission string, grantable boolean, target {terms}")
+    tagged = spark.createDataFrame([("d", f"t{i}", k, v) for i in range(5) for k, v in (("zone", "a"), (f"owner_{i}", "x"))],
+                                   "db string, table_name string, tag_key string, tag_value string")
+    sets = A.tag_sets(A.named_in_grants(tagged, held), ["db", "table_name"])
+    assert sets.count() == 5
+    assert A.grants_on_tag_sets(held, sets).count() == 1

@@ -85,3 +85,9 @@ def test_streamed_changes_are_not_joined_with_broadcast_names(spark, tables):
     changes = spark.readStream.schema(grant_change_schema()).parquet(f"{tables}/grant_changes.parquet")
     found = targeted_changes(changes, read("principals"), define_cell_filters(read("filter_changes")), read("table_specs"), "dev")
     assert "strategy=merge" in found._jdf.queryExecution().analyzed().toString()
+
+
+def test_exposure_does_not_broadcast_columns_or_readers(spark, tables):
+    found = governance.sensitive_exposure_job(spark, tables)
+    assert found.count() == 1
+    assert found._jdf.queryExecution().analyzed().toString().count("strategy=merge") == 2
