@@ -66,7 +66,7 @@ def table_targets(c: DataFrame, specs: DataFrame) -> DataFrame:
     of the two as an exact prefix or suffix, so only candidate tables are ever paired with it.
     """
     rows = c.where(F.col("grant_kind") == "TABLE")
-    tables = specs.select("db", F.col("table_name").alias("_t")).distinct()
+    tables = multiplied(specs.select("db", F.col("table_name").alias("_t")).distinct())
     named = rows.where(F.col("table_name").isNotNull()).join(
         tables, (rows["db"] == tables["db"]) & (rows["table_name"] == tables["_t"])).drop(tables["db"])
     p = F.coalesce(F.col("table_prefix"), F.lit(""))

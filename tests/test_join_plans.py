@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +57,32 @@ def broadcast_multiplied(plan: str) -> list[str]:
     return found
 
 
+def broadcast_scans(plan: str, table: str) -> list[str]:
+    """Broadcasts of a physical plan that take rows of ``table`` without a join before."""
+    lines, found = plan.splitlines(), []
+    depth = lambda line: re.search("[A-Za-z*]|$", line).start()
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            below = list(takewhile(lambda x: depth(x) > depth(line), lines[i + 1:]))
+            if f"/{table}.parquet" in "".join(below) and not any("Join" in x for x in below):
+                found.append(line.strip())
+    return found
+
+
+@pytest.mark.parametrize("job", ["grant_by_table"])
+def test_table_names_are_not_broadcast(spark, tables, job):
+    shown = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(shown)
+    spark.conf.set(shown, 1000)  # whole paths
+    try:
+        found = getattr(governance, f"{job}_job")(spark, tables)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(shown, before)
+    assert "/table_specs.parquet" in plan
+    assert broadcast_scans(plan, "table_specs") == []
+
+
 @pytest.mark.parametrize("job", [
     "current_grants",
     "effective_tags",
