@@ -70,9 +70,9 @@ def assign_tags(changes: DataFrame, tags: DataFrame) -> DataFrame:
     key = [F.col(k) for k in ASSIGNMENT_TARGET]
     adds = (targets.where(F.col("op") == "ADD").groupBy(*key)
             .agg(F.max_by("tag_value", "seq").alias("tag_value"), F.max("seq").alias("_added_at")))
-    removes = targets.where(F.col("op") == "REMOVE").select(
+    removes = multiplied(targets.where(F.col("op") == "REMOVE").select(
         *[F.col(k).alias("_r_" + k) for k in ASSIGNMENT_TARGET], F.col("tag_value").alias("_r_value"),
-        F.col("seq").alias("_r_seq"))
+        F.col("seq").alias("_r_seq")))
     cond = [adds[k].eqNullSafe(removes["_r_" + k]) for k in ASSIGNMENT_TARGET]
     cond += [adds["tag_value"] == removes["_r_value"], removes["_r_seq"] > adds["_added_at"]]
     return adds.join(removes, cond, "left_anti").select(*ASSIGNMENT_TARGET, "tag_value")
@@ -97,7 +97,7 @@ def effective_tags(specs: DataFrame, assignments: DataFrame) -> DataFrame:
     A column carries its own value for a key, else its table's (``inherited`` true). Column
     names match in lower case; output keeps the declared name.
     """
-    tables = specs.select("db", "table_name").distinct()
+    tables = multiplied(specs.select("db", "table_name").distinct())
     table_tags = (assignments.where(F.col("column_name").isNull())
                   .join(tables, ["db", "table_name"], "left_semi")
                   .select("db", "table_name", "tag_key", "tag_value"))

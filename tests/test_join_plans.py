@@ -69,7 +69,7 @@ def broadcast_scans(plan: str, table: str) -> list[str]:
     return found
 
 
-@pytest.mark.parametrize("job", ["grant_by_table"])
+@pytest.mark.parametrize("job", ["grant_by_table", "tag_coverage"])
 def test_table_names_are_not_broadcast(spark, tables, job):
     shown = "spark.sql.maxMetadataStringLength"
     before = spark.conf.get(shown)
