@@ -8,6 +8,7 @@ Between stages the documents are stored as Parquet, so that a stage can be run a
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +16,19 @@ from pyspark.sql import functions as F
 
 from lakeward.llm import decontaminate, exact_dedup, language, packing, simhash
 from lakeward.llm.queries import tokenizer_file
-from lakeward.session import read_table, stored
+from lakeward.session import read_table, small_batches, stored
+
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage``, with whole texts sent to Python a few megabytes at a time."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        with small_batches(spark):
+            return stage(spark, docs, tables_dir)
+    return run_stage
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -62,6 +75,7 @@ def one_of_each(docs: DataFrame, groups: DataFrame, name: str) -> DataFrame:
     return without(docs, groups.join(first, "doc_id", "left_anti"), name)
 
 
+@in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no identifiable language: their text is null or has no letter.
 
@@ -77,6 +91,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return without(docs, found.where(F.col("lang_pred") == language.UNKNOWN), "unknown-language")
 
 
+@in_small_batches
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with the same text keep the one with the smallest doc_id."""
     docs = numbered(docs)
@@ -84,6 +99,7 @@ def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return one_of_each(docs, copies.withColumn("group", F.col("keep_id")), "copies")
 
 
+@in_small_batches
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest doc_id."""
     docs = numbered(docs)
@@ -91,18 +107,20 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
     return one_of_each(docs, found.withColumn("group", F.col("component_id")), "near-duplicates")
 
 
+@in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     docs = numbered(docs)
     return without(docs, decontaminate.find_passages(by_row(docs), read_table(spark, tables_dir, "benchmark")), "leaks")
 
 
+@in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut all documents into training sequences of 2048 tokens; the pieces carry their ids."""
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[tuple[str, Stage]] = [
     ("language", keep_known_languages),
     ("exact_dedup", keep_one_of_each_text),
     ("near_dedup", keep_one_of_near_duplicates),

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakeward.llm import site_tree, url_rules
@@ -120,3 +122,19 @@ def test_deep_nesting_takes_little_memory():
     assert site_tree.main_text("<div>" * 60_000 + "deep" + "</div>" * 60_000) == "deep"
     assert tracemalloc.get_traced_memory()[1] < 200 << 20
     tracemalloc.stop()
+
+
+def test_stages_send_long_texts_to_python_in_small_batches(spark):
+    batches = []
+
+    def stage(spark, docs, tables_dir):
+        def sizes(found):
+            for batch in found:
+                yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["n"])
+        batches.extend(r.n for r in docs.mapInArrow(sizes, "n long").collect())
+        return docs
+
+    docs = spark.range(0, 40, numPartitions=1).select(F.expr("repeat('word ', 100000)").alias("text"))  # 20 MB
+    corpus_pipeline.in_small_batches(stage)(spark, docs, "")
+    assert sum(batches) == 40
+    assert max(batches) < 20
