@@ -115,7 +115,9 @@ def governed_read_job(spark: SparkSession, tables_dir: str, principal_id: int |
     # The table may also be granted as a whole or through tags, by the log of all tables.
     here = specs.where((F.col("db") == db) & (F.col("table_name") == table_name))
     tags = P.effective_tags(here, assignment_state(spark, tables_dir)).where("column_name is not null")
-    access = A.readable(stored(own.unionByName(held(spark, tables_dir, ["TABLE", "TAG"])), "held"), filters, listed, tags)
+    every = G.held_permissions(_t(spark, tables_dir, "grant_changes"), _t(spark, tables_dir, "principals"),
+                               filters, here, ENV, ["TABLE", "TAG"])
+    access = A.readable(stored(own.unionByName(every), "held"), filters, listed, tags)
     rules = stored(A.select_rules(access, columns), "select-rules")
     if principal_id is None:
         most = rules.groupBy("principal_id").count().orderBy(F.desc("count"), "principal_id").first()
