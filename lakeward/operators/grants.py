@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeward.operators.policy import (GRANT_COLUMNS, GRANT_KEY, REVOKE, REVOKE_OPTION, canonical_terms, grant_events,
-                                       location_resource, replay_grants, tag_resource, with_principals)
+from lakeward.operators.policy import (FILTER_KEY, GRANT_COLUMNS, GRANT_KEY, REVOKE, REVOKE_OPTION, canonical_terms,
+                                       grant_events, location_resource, replay_grants, tag_resource, with_principals)
 from lakeward.session import multiplied
 
 KINDS = ["TAG", "FILTER", "TABLE", "LOCATION", "TAG_MANAGEMENT"]
@@ -38,10 +38,13 @@ def tag_targets(c: DataFrame, kind: str = "TAG") -> DataFrame:
         .withColumn("target", grant_target(terms=canonical_terms(F.col("tag_expr"))))
 
 
+def _filter_names(filters: DataFrame) -> DataFrame:
+    return multiplied(filters.select(*FILTER_KEY).distinct())
+
+
 def filter_targets(c: DataFrame, filters: DataFrame) -> DataFrame:
     rows = c.where(F.col("grant_kind") == "FILTER")
-    listed = filters.select("db", "table_name", "filter_name").distinct()
-    rows = rows.join(listed, ["db", "table_name", "filter_name"], "left_semi")
+    rows = rows.join(_filter_names(filters), FILTER_KEY, "left_semi")
     return rows.withColumn("resource", F.concat_ws(".", "db", "table_name", "filter_name")) \
         .withColumn("target", grant_target(db=F.col("db"), table_name=F.col("table_name"),
                                       filter_name=F.col("filter_name")))

@@ -180,7 +180,7 @@ def with_principals(changes: DataFrame, principals: DataFrame) -> DataFrame:
     """
     role = F.when(F.col("grant_kind") == "TAG_MANAGEMENT", F.col("role_name")).otherwise(
         fill_env(F.col("role_name"), F.col("env")))
-    p = principals.select(F.col("role_name").alias("role"), "principal_id")
+    p = multiplied(principals.select(F.col("role_name").alias("role"), "principal_id"))
     return changes.withColumn("role", role).join(p, "role", "left")
 
 

@@ -118,3 +118,21 @@ def test_exposure_does_not_broadcast_columns_or_readers(spark, tables):
     found = governance.sensitive_exposure_job(spark, tables)
     assert found.count() == 1
     assert found._jdf.queryExecution().analyzed().toString().count("strategy=merge") == 2
+
+
+@pytest.mark.parametrize("job", ["export_permissions"])
+def test_principals_and_filters_are_not_broadcast(spark, tables, monkeypatch, job):
+    shown = "spark.sql.maxMetadataStringLength"
+    before, plans = spark.conf.get(shown), []
+    plan_of = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    frame = type(spark.range(0))
+    write = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda df: plans.append(plan_of(df)) or write(df)))
+    spark.conf.set(shown, 1000)  # whole paths
+    try:
+        plans.append(plan_of(getattr(governance, f"{job}_job")(spark, tables)))
+    finally:
+        spark.conf.set(shown, before)
+    for table in ("principals", "filter_changes"):
+        assert any(f"/{table}.parquet" in p for p in plans)
+        assert [x for p in plans for x in broadcast_scans(p, table)] == []
