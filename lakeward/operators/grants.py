@@ -6,6 +6,8 @@ Each grant kind names its resource differently; this module maps every change to
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -150,12 +152,10 @@ def grant_rejects(changes: DataFrame, principals: DataFrame, filters: DataFrame,
     """Changes skipped for a reason other than environment: seq and the first reason."""
     c = resolved_changes(changes, principals)
     c = c.where(~((F.col("grant_kind") == "TAG_MANAGEMENT") & (F.col("env") != env)))
-    listed = filters.select("db", "table_name", "filter_name").distinct().withColumn("_listed", F.lit(True))
-    c = c.join(listed, ["db", "table_name", "filter_name"], "left")
-    selected = table_targets(c.where(F.col("grant_kind") == "TABLE"), specs).select("seq").distinct() \
-        .withColumn("_selected", F.lit(True))
-    c = c.join(selected, "seq", "left")
-    reason = (F.when(F.col("principal_id").isNull(), F.lit("unknown_role"))
-              .when((F.col("grant_kind") == "FILTER") & F.col("_listed").isNull(), F.lit("unknown_filter"))
-              .when((F.col("grant_kind") == "TABLE") & F.col("_selected").isNull(), F.lit("empty_selection")))
-    return c.select("seq", reason.alias("reason")).where(F.col("reason").isNotNull())
+    known = c.where(F.col("principal_id").isNotNull())
+    # Each kind is only joined with what it names, so no task gets all the changes that name nothing of the sort.
+    unlisted = known.where(F.col("grant_kind") == "FILTER").join(_filter_names(filters), FILTER_KEY, "left_anti")
+    of_tables = known.where(F.col("grant_kind") == "TABLE")
+    unselected = of_tables.join(multiplied(table_targets(of_tables, specs).select("seq").distinct()), "seq", "left_anti")
+    found = [(c.where(F.col("principal_id").isNull()), "unknown_role"), (unlisted, "unknown_filter"), (unselected, "empty_selection")]
+    return reduce(DataFrame.unionByName, [rows.select("seq", F.lit(reason).alias("reason")) for rows, reason in found])
