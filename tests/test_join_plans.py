@@ -120,7 +120,7 @@ def test_exposure_does_not_broadcast_columns_or_readers(spark, tables):
     assert found._jdf.queryExecution().analyzed().toString().count("strategy=merge") == 2
 
 
-@pytest.mark.parametrize("job", ["export_permissions", "grant_history", "grant_rejects"])
+@pytest.mark.parametrize("job", ["export_permissions", "grant_history", "grant_rejects", "permissions_by_type"])
 def test_principals_and_filters_are_not_broadcast(spark, tables, monkeypatch, job):
     shown = "spark.sql.maxMetadataStringLength"
     before, plans = spark.conf.get(shown), []
