@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from lakeward.operators import grants as G
 from lakeward.operators import policy as P
-from lakeward.session import stored
+from lakeward.session import multiplied, stored
 from lakeward.sources.typed import write_partitioned
 
 
@@ -60,7 +60,7 @@ def policy_change_stream(spark: SparkSession, source: str, out: str, checkpoint:
         touched = [r["folder"] for r in changed.select("folder").distinct().collect()]
         before = _state(batch.sparkSession, out).where(F.col("folder").isin(touched))
         same = [before[k].eqNullSafe(changed[k]) for k in P.GRANT_KEY]
-        write_partitioned(before.join(changed, same, "left_anti").unionByName(changed), out, ["folder"])
+        write_partitioned(before.join(multiplied(changed), same, "left_anti").unionByName(changed), out, ["folder"])
 
     (state.writeStream.outputMode("update").foreachBatch(publish)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeward.operators.grants import targeted_changes
 from lakeward.operators.policy import define_cell_filters
 from lakeward.plans import governance
-from lakeward.streaming.policy import grant_change_schema
+from lakeward.streaming.policy import current_permissions, grant_change_schema, policy_change_stream
 
 TAG_TERMS = "array<struct<key:string,values:array<string>>>"
 TABLES = {  # made-up rows
@@ -136,3 +136,19 @@ def test_principals_and_filters_are_not_broadcast(spark, tables, monkeypatch, jo
     for table in ("principals", "filter_changes"):
         assert any(f"/{table}.parquet" in p for p in plans)
         assert [x for p in plans for x in broadcast_scans(p, table)] == []
+
+
+def test_changed_permissions_of_a_stream_are_not_broadcast(spark, tables, tmp_path, monkeypatch):
+    read = lambda name: spark.read.parquet(f"{tables}/{name}.parquet")
+    plans, frame = [], type(spark.range(0))
+    for seq in (1, 2):  # the second run joins its changes with the state that the first one left
+        read("grant_changes").where(F.col("seq") == seq).write.mode("append").parquet(f"{tmp_path}/in")
+        write = frame.write.fget
+        if seq == 2:
+            monkeypatch.setattr(frame, "write", property(
+                lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df)))
+        policy_change_stream(spark, f"{tmp_path}/in", f"{tmp_path}/state", f"{tmp_path}/checkpoint", read("principals"),
+                             define_cell_filters(read("filter_changes")), read("table_specs"), "dev")
+    assert any("LeftAnti" in p for p in plans)
+    assert not any("BroadcastExchange" in p for p in plans)
+    assert current_permissions(spark, f"{tmp_path}/state").count() == 2
