@@ -64,7 +64,7 @@ def broadcast_scans(plan: str, table: str) -> list[str]:
     for i, line in enumerate(lines):
         if "BroadcastExchange" in line:
             below = list(takewhile(lambda x: depth(x) > depth(line), lines[i + 1:]))
-            if f"/{table}.parquet" in "".join(below) and not any("Join" in x for x in below):
+            if re.search(rf"/{table}(\.parquet|-[0-9a-f]{{12}})", "".join(below)) and not any("Join" in x for x in below):
                 found.append(line.strip())
     return found
 
@@ -152,3 +152,19 @@ def test_changed_permissions_of_a_stream_are_not_broadcast(spark, tables, tmp_pa
     assert any("LeftAnti" in p for p in plans)
     assert not any("BroadcastExchange" in p for p in plans)
     assert current_permissions(spark, f"{tmp_path}/state").count() == 2
+
+
+def test_access_is_not_looked_up_in_broadcast_tables(spark, tables, monkeypatch):
+    shown = "spark.sql.maxMetadataStringLength"
+    before, plans = spark.conf.get(shown), []
+    frame = type(spark.range(0))
+    write = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(
+        lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df)))
+    spark.conf.set(shown, 1000)  # whole paths
+    try:
+        assert governance.access_matrix_job(spark, tables).count() == 1
+    finally:
+        spark.conf.set(shown, before)
+    assert any("/tag-sets-" in p for p in plans)
+    assert [x for p in plans for table in ("table_specs", "tag-sets") for x in broadcast_scans(p, table)] == []
