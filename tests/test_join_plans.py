@@ -8,6 +8,7 @@ from itertools import takewhile
 import pytest
 from pyspark.sql import functions as F
 
+from lakeward.operators.access import visible_cells
 from lakeward.operators.grants import targeted_changes
 from lakeward.operators.policy import define_cell_filters
 from lakeward.plans import governance
@@ -168,3 +169,18 @@ def test_access_is_not_looked_up_in_broadcast_tables(spark, tables, monkeypatch)
         spark.conf.set(shown, before)
     assert any("/tag-sets-" in p for p in plans)
     assert [x for p in plans for table in ("table_specs", "tag-sets") for x in broadcast_scans(p, table)] == []
+
+
+def test_visible_cells_are_not_broadcast(spark):
+    access = spark.createDataFrame([("d", "t", "a", 1, "a > 1"), ("d", "t", "a", 2, None), ("d", "t", "a", 3, "a > 9")],
+                                   "db string, table_name string, column_name string, principal_id long, filter_expression string")
+    shown = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(shown)
+    spark.conf.set(shown, 1000)  # whole paths
+    try:
+        found = visible_cells(spark.createDataFrame([(1,), (2,), (3,)], "a int"), access)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(shown, before)
+    assert "/cells-" in plan and "SortMergeJoin" in plan
+    assert {(r.principal_id, r.rows) for r in found.collect()} == {(1, 2), (2, 3)}
