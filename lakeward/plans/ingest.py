@@ -24,7 +24,7 @@ from lakeward.plans.convert import (convert_incoming, convert_zone, read_incomin
 from lakeward.plans.text_tables import column_profile, publish_text_table
 from lakeward.session import read_table, run_dir
 from lakeward.sources.delimited import decode_nested, split_routed
-from lakeward.sources.typed import (read_typed, same_rows, stored_as, write_bucketed, write_partitioned)
+from lakeward.sources.typed import (compared_rows, read_typed, same_rows, stored_as, write_bucketed, write_partitioned)
 
 PROCESSING_DB = "reg_processing_dev"
 INCOMING_DB = "reg_incoming_dev"
@@ -287,12 +287,9 @@ def stored_as_roundtrip_job(spark: SparkSession, tables_dir: str,
     out = run_dir(spark, "stored_as")
     db = "lakeward_formats"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    n = zone.count()
-    rows = []
-    for fmt in formats:
-        back = stored_as(spark, zone, f"{db}.student_reg_3wk_{fmt.lower()}", fmt, f"{out}/{fmt.lower()}",
-                         partition_cols=PARTITION_KEYS)
-        rows.append((fmt, n, back.count(), same_rows(zone, back)))
+    back = [stored_as(spark, zone, f"{db}.student_reg_3wk_{fmt.lower()}", fmt, f"{out}/{fmt.lower()}",
+                      partition_cols=PARTITION_KEYS) for fmt in formats]
+    rows = [(fmt, *found) for fmt, found in zip(formats, compared_rows(zone, back))]
     return spark.createDataFrame(rows, "format string, rows_written bigint, rows_read bigint, same boolean")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -124,9 +125,25 @@ def stored_as(spark: SparkSession, df: DataFrame, table: str, fmt: str, path: st
     return back.select(*df.columns)
 
 
+def compared_rows(written: DataFrame, copies: list[DataFrame]) -> list[tuple[int, int, bool]]:
+    """For each copy of ``written``: the rows of both, and whether they are the same rows as multisets.
+
+    NULL equals NULL, and columns are matched by position. Equal rows of all tables are counted together,
+    so each table is read and shuffled once.
+    """
+    names = [f"c{i}" for i in range(len(written.columns))]
+    sides = [df.toDF(*names).withColumn("side", F.lit(i)) for i, df in enumerate([written, *copies])]
+    counts = reduce(DataFrame.union, sides).groupBy(*names).agg(
+        *[F.count_if(F.col("side") == i).alias(f"n{i}") for i in range(len(sides))])
+    found = counts.agg(*[F.coalesce(F.sum(f"n{i}"), F.lit(0)).alias(f"rows{i}") for i in range(len(sides))],
+                       *[F.coalesce(F.bool_and(F.col(f"n{i}") == F.col("n0")), F.lit(True)).alias(f"same{i}")
+                         for i in range(1, len(sides))]).first()
+    return [(found["rows0"], found[f"rows{i}"], found[f"same{i}"]) for i in range(1, len(sides))]
+
+
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
     """True when ``a`` and ``b`` hold the same rows as multisets (NULL equal to NULL)."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    return compared_rows(a, [b])[0][2]
 
 
 BUCKET_ROWS = 4_000_000  # rows that one bucket holds where the number of buckets is left open

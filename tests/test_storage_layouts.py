@@ -12,7 +12,7 @@ from lakeward.plans.deploy import apply_to_spark
 from lakeward.plans.text_tables import column_profile, publish_text_table
 from lakeward.session import run_dir
 from lakeward.sources.delimited import read_delimited
-from lakeward.sources.typed import projected_glob, read_projected, same_rows, stored_as, write_bucketed
+from lakeward.sources.typed import compared_rows, projected_glob, read_projected, same_rows, stored_as, write_bucketed
 
 
 def test_buckets_hold_one_file_and_join_without_exchange(spark):
@@ -121,3 +121,14 @@ def test_deployed_text_tables_do_not_drift(spark):
     live = catalog_snapshot(spark, ["layouts_live"])
     assert live.count() == 2
     assert {r["action"] for r in D.plan_changes(declared, live).collect()} == {"unchanged"}
+
+
+def test_copies_are_compared_in_one_shuffle_of_their_rows(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "b")], "id int, name string")
+    once, other = rows.distinct(), rows.replace("b", "c")
+    plans, frame = [], type(rows)
+    first = frame.first
+    monkeypatch.setattr(frame, "first", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or first(df))
+    assert compared_rows(rows, [rows, once, other, rows.limit(0)]) == [(3, 3, True), (3, 2, False), (3, 3, False), (3, 0, False)]
+    assert compared_rows(rows.limit(0), [rows.limit(0)]) == [(0, 0, True)]
+    assert plans[0].count("Exchange hashpartitioning(c0") == 1
